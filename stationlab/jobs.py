@@ -10,8 +10,10 @@ folder and return what they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stationlab.operators import history, ingest, upsert
+from stationlab.operators import history, ingest, kmeans, periods, regimes, sampling, upsert
+from stationlab.schema import TIME_PARTS
 from stationlab.sources import feed as sources
 
 
@@ -116,3 +118,171 @@ def history_request_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     requests = sources.read_table(spark, tables_dir, sources.HISTORY_REQUESTS)
     sm = station_minute_rows(spark, tables_dir)
     return history.history_request_status(requests, sm, history.station_history_rows(requests, sm))
+
+
+# ---------------------------------------------------------------- regimes
+
+
+def _runs_and_seeds(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    runs = sources.read_table(spark, tables_dir, sources.CLUSTER_RUNS)
+    seeds = sources.read_table(spark, tables_dir, sources.CLUSTER_SEEDS)
+    return runs, seeds
+
+
+class _RegimeInputs:
+    """The minute table, valid runs and training rows of one job, each
+    materialised once in the shared checkpoint folder."""
+
+    def __init__(self, spark: SparkSession, tables_dir: str):
+        self.runs, self.seeds = _runs_and_seeds(spark, tables_dir)
+        self.minute = minute_rows(spark, tables_dir).checkpoint()
+        self.valid = periods.valid_runs(self.runs, self.seeds, self.minute).checkpoint()
+        self.training = periods.training_rows(self.runs, self.seeds, self.minute).checkpoint()
+        self.seed_centres = self.seeds.join(self.valid.select("run_id"), "run_id").select(
+            "run_id", "cluster_id", F.col("seed").cast("array<double>").alias("centre")
+        )
+
+    def train(self):
+        return kmeans.train(self.training, self.seed_centres, ["run_id"])
+
+
+def period_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minute-table rows in each clustering run's period."""
+    runs, _ = _runs_and_seeds(spark, tables_dir)
+    return periods.period_rows(runs, minute_rows(spark, tables_dir))
+
+
+def training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training observations of every valid clustering run."""
+    runs, seeds = _runs_and_seeds(spark, tables_dir)
+    return periods.training_rows(runs, seeds, minute_rows(spark, tables_dir))
+
+
+def cluster_run_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each clustering run can be trained, and why not."""
+    runs, seeds = _runs_and_seeds(spark, tables_dir)
+    return periods.run_status(runs, seeds, minute_rows(spark, tables_dir))
+
+
+def nearest_seed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each training row's nearest seed centre."""
+    r = _RegimeInputs(spark, tables_dir)
+    a = kmeans.assign(r.training, r.seed_centres, ["run_id"])
+    return a.select("run_id", *TIME_PARTS, "cluster_id", "distance")
+
+
+def first_pass_centres(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Member counts and centres after one update from the seeds."""
+    r = _RegimeInputs(spark, tables_dir)
+    centres, _ = kmeans.first_pass(r.training, r.seed_centres, ["run_id"])
+    return centres
+
+
+def first_pass_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Largest centre move of the first update, and whether it converged."""
+    r = _RegimeInputs(spark, tables_dir)
+    _, stats = kmeans.first_pass(r.training, r.seed_centres, ["run_id"])
+    return stats
+
+
+def kmeans_centres(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trained centres, member counts and passes of every valid run."""
+    centres, _ = _RegimeInputs(spark, tables_dir).train()
+    return centres
+
+
+def kmeans_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Largest centre move and assignment cost of every pass."""
+    _, trace = _RegimeInputs(spark, tables_dir).train()
+    return trace
+
+
+def kmeans_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Within-cluster sum of squares of each trained run."""
+    r = _RegimeInputs(spark, tables_dir)
+    centres, _ = r.train()
+    return kmeans.nearest_cost(r.training, centres, ["run_id"])
+
+
+def kmeans_k_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cost of training each run with its first j seeds, j = 1..k."""
+    r = _RegimeInputs(spark, tables_dir)
+    js = r.valid.select("run_id", F.explode(F.sequence(F.lit(1), F.col("k"))).alias("j"))
+    points = r.training.join(js, "run_id").checkpoint()
+    seeds = r.seed_centres.join(js, "run_id").filter(F.col("cluster_id") < F.col("j"))
+    centres, _ = kmeans.train(points, seeds, ["run_id", "j"])
+    passes = centres.groupBy("run_id", "j").agg(F.max("passes").alias("passes"))
+    cost = kmeans.nearest_cost(points, centres, ["run_id", "j"])
+    return passes.join(cost, ["run_id", "j"]).select(
+        "run_id", F.col("j").cast("int").alias("j"), "passes", "cost"
+    )
+
+
+def rounded_centres(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trained centres rounded to two decimals, with legend lines."""
+    r = _RegimeInputs(spark, tables_dir)
+    centres, _ = r.train()
+    return regimes.rounded_centres(centres, r.valid)
+
+
+def kmeans_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Centres keyed by indicator name, with member counts, per run."""
+    r = _RegimeInputs(spark, tables_dir)
+    centres, _ = r.train()
+    return regimes.kmeans_summary(centres, r.valid)
+
+
+def location_month_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean indicator vector per location and month of each valid run."""
+    r = _RegimeInputs(spark, tables_dir)
+    return regimes.location_month_means(r.valid, r.minute)
+
+
+def location_month_spine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every seen location in every period month, empty where no data."""
+    r = _RegimeInputs(spark, tables_dir)
+    return regimes.location_month_spine(r.valid, regimes.location_month_means(r.valid, r.minute))
+
+
+def cluster_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Regime label of every location-month of every valid run."""
+    from stationlab.plans.regime_map import regime_map
+
+    return regime_map(spark, tables_dir).labels
+
+
+def clusters_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Regimes present per run and month, with legends."""
+    from stationlab.plans.regime_map import regime_map
+
+    return regime_map(spark, tables_dir).per_month
+
+
+def mercator_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled locations on the cluster map's Mercator plane."""
+    from stationlab.plans.regime_map import regime_map
+
+    return regimes.mercator_locations(regime_map(spark, tables_dir).labels)
+
+
+def kmeans_label_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every station report of a run's period scored against its regimes."""
+    r = _RegimeInputs(spark, tables_dir)
+    centres, _ = r.train()
+    return regimes.label_reports(r.valid, station_minute_rows(spark, tables_dir), centres)
+
+
+def uniform_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exactly k uniformly drawn training rows per valid run (fixed seed)."""
+    r = _RegimeInputs(spark, tables_dir)
+    s = sampling.sample_k(r.training, r.valid.select("run_id", "k", "rows"), "run_id", list(TIME_PARTS))
+    return s.select("run_id", *TIME_PARTS, "features")
+
+
+def kmeans_random_seeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """k-means seeded with k uniformly drawn training rows per run."""
+    r = _RegimeInputs(spark, tables_dir)
+    s = sampling.sample_k(r.training, r.valid.select("run_id", "k", "rows"), "run_id", list(TIME_PARTS))
+    seeds = s.select("run_id", F.col("sample_rank").cast("int").alias("cluster_id"), F.col("features").alias("centre"))
+    centres, _ = kmeans.train(r.training, seeds, ["run_id"])
+    return centres
