@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlab.operators import history, ingest, kmeans, periods, regimes, sampling, upsert
+from stationlab.operators import history, ingest, kmeans, kriging, periods, regimes, sampling, upsert
 from stationlab.schema import TIME_PARTS
 from stationlab.sources import feed as sources
 
@@ -286,3 +286,96 @@ def kmeans_random_seeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     seeds = s.select("run_id", F.col("sample_rank").cast("int").alias("cluster_id"), F.col("features").alias("centre"))
     centres, _ = kmeans.train(r.training, seeds, ["run_id"])
     return centres
+
+
+# ---------------------------------------------------------------- maps
+
+
+def _map_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    requests = sources.read_table(spark, tables_dir, sources.MAP_REQUESTS)
+    points = kriging.snapshot_points(requests, location_hour_rows(spark, tables_dir))
+    return requests, points
+
+
+def hour_snapshot_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reporting locations and values of each map request's hour and area."""
+    return _map_inputs(spark, tables_dir)[1]
+
+
+def snapshot_extent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Point count, value range and padded bounds of each snapshot."""
+    return kriging.snapshot_extent(_map_inputs(spark, tables_dir)[1])
+
+
+def station_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distance and half squared difference of every snapshot point pair."""
+    return kriging.station_pairs(_map_inputs(spark, tables_dir)[1])
+
+
+def empirical_variogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Binned empirical semivariogram of each snapshot."""
+    return kriging.empirical_variogram(kriging.station_pairs(_map_inputs(spark, tables_dir)[1]))
+
+
+def variogram_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fitted Gaussian variogram of each snapshot."""
+    pairs = kriging.station_pairs(_map_inputs(spark, tables_dir)[1])
+    return kriging.variogram_fit(kriging.empirical_variogram(pairs))
+
+
+def kriging_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 0.1 degree grid of every map request."""
+    return kriging.kriging_grid(sources.read_table(spark, tables_dir, sources.MAP_REQUESTS))
+
+
+def mercator_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grid cells projected onto the map's Mercator plane."""
+    return kriging.mercator_grid(kriging_grid(spark, tables_dir))
+
+
+def kriging_given_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kriging estimates and variances for requests with their own model."""
+    requests, points = _map_inputs(spark, tables_dir)
+    points = points.checkpoint()
+    return kriging.krige_grid(kriging.given_models(requests), points, requests)
+
+
+def contour_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contour band of each kriged cell of requests with their own model."""
+    requests, points = _map_inputs(spark, tables_dir)
+    points = points.checkpoint()
+    cells = kriging.krige_grid(kriging.given_models(requests), points, requests)
+    return kriging.contour_bands(cells, kriging.snapshot_extent(points)).select("request_id", "cell_id", "band")
+
+
+def map_request_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each map request can be drawn, and with which model."""
+    requests, points = _map_inputs(spark, tables_dir)
+    return kriging.map_request_status(requests, points)
+
+
+def indicator_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kriged raster with contour bands for every map request."""
+    from stationlab.plans.hourly_map import hourly_maps
+
+    return hourly_maps(spark, tables_dir).raster
+
+
+def kriging_cross_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leave-one-out errors of every supplied variogram."""
+    requests, points = _map_inputs(spark, tables_dir)
+    return kriging.cross_validation(requests, points.checkpoint())
+
+
+def kriging_local_neighbourhood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate kriging from each cell's 16 nearest snapshot points."""
+    requests, points = _map_inputs(spark, tables_dir)
+    points = points.checkpoint()
+    fitted = kriging.variogram_fit(kriging.empirical_variogram(kriging.station_pairs(points)))
+    models = kriging.map_models(requests, points, fitted)
+    return kriging.krige_local(models, points, requests)
+
+
+def hourly_indicator_extents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour and indicator: reporting locations and value range."""
+    return kriging.hourly_indicator_extents(location_hour_rows(spark, tables_dir))
