@@ -12,7 +12,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlab.operators import history, ingest, kmeans, kriging, periods, regimes, sampling, upsert
+from stationlab.operators import (
+    audit,
+    climate,
+    history,
+    ingest,
+    kmeans,
+    kriging,
+    periods,
+    regimes,
+    sampling,
+    upsert,
+)
 from stationlab.schema import TIME_PARTS
 from stationlab.sources import feed as sources
 
@@ -379,3 +390,62 @@ def kriging_local_neighbourhood(spark: SparkSession, tables_dir: str) -> DataFra
 def hourly_indicator_extents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per hour and indicator: reporting locations and value range."""
     return kriging.hourly_indicator_extents(location_hour_rows(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- record statistics and audits
+
+
+def all_station_monthly_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly statistics of every indicator at every station."""
+    return climate.all_station_monthly_stats(station_minute_rows(spark, tables_dir))
+
+
+def all_station_seasonal_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seasonal statistics of every indicator at every station."""
+    return climate.all_station_seasonal_stats(station_minute_rows(spark, tables_dir))
+
+
+def station_climatology(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calendar-month climatology of every indicator at every station."""
+    return climate.station_climatology(station_minute_rows(spark, tables_dir))
+
+
+def monthly_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Station-month departures from the station's usual month."""
+    return climate.monthly_anomalies(climate.all_station_monthly_stats(station_minute_rows(spark, tables_dir)))
+
+
+def approx_distinct_stations_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct reporting stations per month."""
+    return climate.approx_distinct_stations_per_month(station_minute_rows(spark, tables_dir))
+
+
+def approx_station_month_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate temperature median and 90th percentile per station-month."""
+    return climate.approx_station_month_quantiles(station_minute_rows(spark, tables_dir))
+
+
+def late_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines arriving after a later report of the same station."""
+    return audit.late_reports(stored_rows(spark, tables_dir))
+
+
+def station_location_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stations reported at more than one location."""
+    return audit.station_location_changes(station_minute_rows(spark, tables_dir))
+
+
+def minute_collision_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports the per-minute layout loses, per year."""
+    stored = stored_rows(spark, tables_dir)
+    return audit.minute_collision_loss(upsert.upsert_station_minute(stored), upsert.upsert_minute(stored))
+
+
+def station_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report count, time span, active months and locations per station."""
+    return audit.station_coverage(station_minute_rows(spark, tables_dir))
+
+
+def duplicate_report_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Station-minutes reported more than once, repeats told from corrections."""
+    return audit.duplicate_report_audit(stored_rows(spark, tables_dir))
