@@ -14,6 +14,8 @@ def _norm(v, digits: int):
     if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(v, (float, np.floating)):
+        if abs(float(v)) < 1e-9:
+            return 0.0
         return float(f"{float(v):.{digits}g}") + 0.0
     if isinstance(v, (bool, np.bool_)):
         return bool(v)
