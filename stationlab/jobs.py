@@ -25,7 +25,10 @@ from stationlab.operators import (
     upsert,
 )
 from stationlab.schema import TIME_PARTS
+from stationlab.session import work_dir
 from stationlab.sources import feed as sources
+from stationlab.sources import layouts
+from stationlab.streaming import feed_stream
 
 
 def stored_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -449,3 +452,85 @@ def station_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_report_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Station-minutes reported more than once, repeats told from corrections."""
     return audit.duplicate_report_audit(stored_rows(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- stored layouts
+
+
+def load_station_minute_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the feed into the station-minute table and return it as written."""
+    out = out_dir or work_dir(spark, "station-minute")
+    return layouts.load_layout(sources.read_feed(spark, tables_dir), out, "station_minute")
+
+
+def load_location_hour_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the feed into the location-hour table and return it as written."""
+    out = out_dir or work_dir(spark, "location-hour")
+    return layouts.load_layout(sources.read_feed(spark, tables_dir), out, "location_hour")
+
+
+def load_minute_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the feed into the minute table and return it as written."""
+    out = out_dir or work_dir(spark, "minute")
+    return layouts.load_layout(sources.read_feed(spark, tables_dir), out, "minute")
+
+
+def reload_all_layouts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Reload all three layouts from one parse; rows written per layout."""
+    out = out_dir or work_dir(spark, "layouts")
+    return layouts.reload_all_layouts(sources.read_feed(spark, tables_dir), out)
+
+
+def incremental_feed_merge(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, files_per_commit: int = 16
+) -> DataFrame:
+    """Merge the feed, in feed order of its files, into a station-minute
+    table; each commit merges ``files_per_commit`` consecutive files and
+    records them, so a stopped merge resumes after the last commit."""
+    out = out_dir or work_dir(spark, "merged-station-minute")
+    return layouts.incremental_feed_merge(
+        sources.read_feed(spark, tables_dir), out, "station_minute", files_per_commit
+    )
+
+
+# ---------------------------------------------------------------- streams
+
+
+def _stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_stream.feed_stream(spark, tables_dir, file_glob=f"{sources.FEED}.parquet")
+
+
+def stream_station_minute_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Station-minute table maintained from the feed read as a stream."""
+    out = out_dir or work_dir(spark, "stream-station-minute")
+    return feed_stream.maintain_layout(_stream(spark, tables_dir), out, "station_minute")
+
+
+def stream_location_hour_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Location-hour table maintained from the feed read as a stream."""
+    out = out_dir or work_dir(spark, "stream-location-hour")
+    return feed_stream.maintain_layout(_stream(spark, tables_dir), out, "location_hour")
+
+
+def stream_minute_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Minute table maintained from the feed read as a stream."""
+    out = out_dir or work_dir(spark, "stream-minute")
+    return feed_stream.maintain_layout(_stream(spark, tables_dir), out, "minute")
+
+
+def stream_rejected_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rejected feed lines quarantined while the feed is read as a stream."""
+    out = out_dir or work_dir(spark, "stream-rejected")
+    return feed_stream.quarantine(_stream(spark, tables_dir), out)
+
+
+def stream_file_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Running per-file line counts while the feed is read as a stream."""
+    out = out_dir or work_dir(spark, "stream-file-counts")
+    return feed_stream.file_counts(_stream(spark, tables_dir), out)
+
+
+def stream_monthly_stats(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Monthly statistics of every station kept current from the stream."""
+    out = out_dir or work_dir(spark, "stream-monthly-stats")
+    return feed_stream.monthly_stats(_stream(spark, tables_dir), out)
