@@ -134,6 +134,14 @@ def history_request_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.history_request_status(requests, sm, history.station_history_rows(requests, sm))
 
 
+def station_indicator_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly statistics of every history request; seasonal statistics,
+    the year by month grid and request status are written beside them."""
+    from stationlab.plans.station_history import station_indicator_history as run
+
+    return run(spark, tables_dir).monthly
+
+
 # ---------------------------------------------------------------- regimes
 
 
