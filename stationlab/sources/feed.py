@@ -50,8 +50,10 @@ def read_csv_feed(spark: SparkSession, path: str) -> DataFrame:
     """Downloaded CSV files read as text, fields bound by header name.
 
     Every column stays a string, so nothing is inferred and ``M`` stays
-    visible to the parser.  Columns missing from a header come back null;
-    extra columns are ignored.  ``ingest_seq`` orders lines by file, then by
+    visible to the parser.  Spark's CSV reader returns unquoted empty fields
+    as null, like the fields missing from a line cut short.  Columns missing from the header come
+    back null; extra columns are ignored.  Files read together must share
+    one header.  ``ingest_seq`` orders lines by file, then by
     position in the file: the byte offset of the split and the row id inside
     it increase together, so their order is the file order.
     """
