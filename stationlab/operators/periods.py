@@ -91,11 +91,16 @@ def in_period() -> Column:
     )
 
 
-def period_observations(runs: DataFrame, table: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def period_observations(
+    runs: DataFrame, table: DataFrame, keep: tuple[str, ...] = (), salt: int = 1
+) -> DataFrame:
     """Stored rows of each run's period, with the run's columns attached.
 
     ``runs`` must hold the period columns; rows of other years never meet a
-    run because the join key carries the year.
+    run because the join key carries the year.  A (year, month) key has few
+    distinct values, so for a large table ``salt`` > 1 spreads each month
+    over that many join keys: rows get a hash salt and every run is
+    repeated once per salt value.
     """
     run_cols = [c for c in runs.columns if c not in ("year", "month")]
     expanded = runs.filter(F.col("start_year") == F.col("end_year")).select(
@@ -105,7 +110,15 @@ def period_observations(runs: DataFrame, table: DataFrame, keep: tuple[str, ...]
     )
     cols = ["station_id", *TIME_PARTS, "latitude", "longitude", *INDICATORS, *keep]
     rows = table.select(*dict.fromkeys(cols))
-    return rows.join(expanded, ["year", "month"]).filter(in_period())
+    keys = ["year", "month"]
+    if salt > 1:
+        rows = rows.withColumn(
+            "_salt", F.pmod(F.xxhash64("station_id", "day", "hour", "minute", "latitude", "longitude"), F.lit(salt))
+        )
+        expanded = expanded.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(salt - 1).cast("bigint"))))
+        keys.append("_salt")
+    out = rows.join(expanded, keys).filter(in_period())
+    return out.drop("_salt") if salt > 1 else out
 
 
 def period_rows(runs: DataFrame, minute_table: DataFrame) -> DataFrame:

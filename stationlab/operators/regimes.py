@@ -162,10 +162,18 @@ def kmeans_summary(centres: DataFrame, valid: DataFrame) -> DataFrame:
     )
 
 
-def label_reports(valid: DataFrame, station_minute: DataFrame, centres: DataFrame) -> DataFrame:
+LABEL_SALT = 32
+
+
+def label_reports(
+    valid: DataFrame, station_minute: DataFrame, centres: DataFrame, salt: int = LABEL_SALT
+) -> DataFrame:
     """Every station report of a run's period with all run indicators
-    present, in any area, scored against the trained (unrounded) centres."""
-    obs = period_observations(valid.select("run_id", "names", *START, *END), station_minute)
+    present, in any area, scored against the trained (unrounded) centres.
+
+    The station-minute table is large and a month is a coarse join key, so
+    the period join is salted ``salt`` ways."""
+    obs = period_observations(valid.select("run_id", "names", *START, *END), station_minute, salt=salt)
     rows = obs.withColumn("features", features_of()).filter(complete())
     labelled = nearest_label(rows, centres, "features")
     return labelled.select("run_id", "station_id", *TIME_PARTS, "cluster_id", "distance")
