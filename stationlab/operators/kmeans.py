@@ -33,6 +33,9 @@ from stationlab.session import checkpoint_root
 
 TOLERANCE = 0.01
 MAX_PASSES = 20
+# Centre rows up to which the centres are broadcast to the points; beyond
+# it the points are shuffled to the centres.
+BROADCAST_CENTRES = 200_000
 
 
 def centre_arrays(centres: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -43,9 +46,18 @@ def centre_arrays(centres: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def assign(points: DataFrame, centres: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Points with ``cluster_id`` of the nearest centre and ``distance``."""
+def assign(
+    points: DataFrame, centres: DataFrame, keys: Sequence[str], centre_rows: int | None = None
+) -> DataFrame:
+    """Points with ``cluster_id`` of the nearest centre and ``distance``.
+
+    When ``centre_rows`` (the number of centre rows, counted by the caller)
+    is at most ``BROADCAST_CENTRES``, the centres are broadcast so the
+    points are never shuffled; otherwise Spark's own join choice applies.
+    """
     cents = centre_arrays(centres, keys)
+    if centre_rows is not None and centre_rows <= BROADCAST_CENTRES:
+        cents = F.broadcast(cents)
     dists = F.transform("cents", lambda c: euclidean(F.col("features"), c))
     nearest = F.array_min("_d")
     return (
@@ -133,10 +145,11 @@ def train(
         F.lit(None).cast("double").alias("max_shift"),
         F.lit(None).cast("double").alias("cost"),
     ).checkpoint()
+    active_rows = state.count()
     traces = []
     for p in range(1, max_passes + 1):
         active = state.filter(~F.col("done"))
-        sums = cluster_sums(assign(points, active, keys), keys)
+        sums = cluster_sums(assign(points, active, keys, active_rows), keys)
         updated = update(active, sums, keys)
         stats = _model_stats(updated, keys)
         step = updated.join(stats, keys).select(
@@ -156,7 +169,8 @@ def train(
             .agg(F.first("max_shift").alias("max_shift"), F.first("cost").alias("cost"))
             .select(*keys, F.lit(p).alias("pass"), "max_shift", "cost")
         )
-        if state.filter(~F.col("done")).limit(1).count() == 0:
+        active_rows = state.filter(~F.col("done")).count()
+        if active_rows == 0:
             break
     trace = traces[0]
     for t in traces[1:]:
