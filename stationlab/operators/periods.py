@@ -1,7 +1,7 @@
 """Clustering runs: validity checks, period selection and training rows.
 
 A run names k, indicators, a period and a training area.  Its period
-follows the rule of the original tool: the years must be equal; then the
+follows one rule: the years must be equal; then the
 coarsest time unit that differs decides the range and finer bounds are
 ignored (so 3 March 17h to 28 May 17h selects all of March to May).
 Reversed bounds select nothing, and an end hour of 24 is accepted.
