@@ -134,7 +134,14 @@ def monthly_stats(stream: DataFrame, out_dir: str) -> DataFrame:
         merge_rows(s, table, new_rows, "station_minute")
         touched = new_rows.select(*PARTITIONS).distinct()
         current = read_layout(s, table).join(touched, list(PARTITIONS), "left_semi")
-        stats = all_station_monthly_stats(current).checkpoint()
+        # One n = 0 row per touched month keeps its partition in the output,
+        # so a month whose values all became null is replaced too.
+        marks = touched.select(
+            F.lit(None).cast("string").alias("station_id"), F.lit(None).cast("string").alias("indicator"),
+            "year", "month", F.lit(0).cast("bigint").alias("n"),
+            *[F.lit(None).cast("double").alias(c) for c in ("mean", "min", "max", "std")],
+        )
+        stats = all_station_monthly_stats(current).unionByName(marks).checkpoint()
         (
             stats.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -143,6 +150,6 @@ def monthly_stats(stream: DataFrame, out_dir: str) -> DataFrame:
         )
 
     _run(stream.writeStream.foreachBatch(apply), f"{out_dir}/_checkpoint_monthly")
-    return spark.read.parquet(stats_path).select(
+    return spark.read.parquet(stats_path).filter(F.col("n") > 0).select(
         "station_id", "indicator", "year", "month", "n", "mean", "min", "max", "std"
     )
