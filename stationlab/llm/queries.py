@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stationlab.llm.best_fit import pack_documents
+from stationlab.llm.exact_copies import exact_copies
+from stationlab.llm.near_copies import near_copies
+from stationlab.llm.nearest_vectors import nearest_vectors
 from stationlab.llm.packed_matrices import id_matrices
 from stationlab.llm.token_codec import shared_vocabulary, token_digests
 from stationlab.sources.feed import read_table
@@ -23,3 +27,18 @@ def best_fit_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts and digests of ids and decoded texts, per document."""
     return token_digests(read_table(spark, tables_dir, "documents"), shared_vocabulary(spark))
+
+
+def exact_text_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which document stays of those equal but for white space."""
+    return exact_copies(read_table(spark, tables_dir, "documents"))
+
+
+def near_text_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents with almost the same four-word runs."""
+    return near_copies(read_table(spark, tables_dir, "documents"), words=4, distance=4)
+
+
+def top_inner_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 vectors with the highest products for every twentieth embedding."""
+    return nearest_vectors(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
