@@ -10,6 +10,8 @@ from stationlab.llm.exact_copies import exact_copies
 from stationlab.llm.near_copies import near_copies
 from stationlab.llm.nearest_vectors import nearest_vectors
 from stationlab.llm.packed_matrices import id_matrices
+from stationlab.llm.quality import quality_scores
+from stationlab.llm.repeated_passages import without_repeated_passages
 from stationlab.llm.token_codec import shared_vocabulary, token_digests
 from stationlab.sources.feed import read_table
 
@@ -42,3 +44,14 @@ def near_text_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_inner_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 vectors with the highest products for every twentieth embedding."""
     return nearest_vectors(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document; a quarter of the labels is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    return quality_scores(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"), held_out)
+
+
+def text_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words left once passages of 13 or more words occur only once."""
+    return without_repeated_passages(read_table(spark, tables_dir, "documents"), count=13)
