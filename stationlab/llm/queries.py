@@ -10,11 +10,16 @@ from stationlab.llm.exact_copies import exact_copies
 from stationlab.llm.near_copies import near_copies
 from stationlab.llm.nearest_vectors import nearest_vectors
 from stationlab.llm.packed_matrices import id_matrices
+from stationlab.llm.personal_data import personal_data
 from stationlab.llm.quality import quality_scores
+from stationlab.llm.repeated_chunks import without_repeated_chunks
 from stationlab.llm.repeated_passages import without_repeated_passages
 from stationlab.llm.token_codec import shared_vocabulary, token_digests
 from stationlab.sources.feed import read_table
 
+#: Documents whose quality labels are never learned: a quarter, by their doc_id.
+HELD_OUT = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
 
 def packed_id_matrices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents as matrices of 2048 token ids a row."""
@@ -48,10 +53,20 @@ def top_inner_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of every document; a quarter of the labels is held out."""
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    return quality_scores(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"), held_out)
+    return quality_scores(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"), HELD_OUT)
 
 
 def text_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words left once passages of 13 or more words occur only once."""
     return without_repeated_passages(read_table(spark, tables_dir, "documents"), count=13)
+
+
+def text_without_repeated_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents without the chunks of lines that occur before."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return without_repeated_chunks(docs)
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where documents hold addresses and numbers of persons."""
+    return personal_data(read_table(spark, tables_dir, "documents"))
