@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlab.llm.best_fit import pack_documents
@@ -17,8 +17,9 @@ from stationlab.llm.repeated_passages import without_repeated_passages
 from stationlab.llm.token_codec import shared_vocabulary, token_digests
 from stationlab.sources.feed import read_table
 
-#: Documents whose quality labels are never learned: a quarter, by their doc_id.
-HELD_OUT = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+def held_out() -> Column:
+    """Documents whose quality labels are never learned: a quarter, by their doc_id."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
 
 
 def packed_id_matrices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,7 +54,7 @@ def top_inner_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of every document; a quarter of the labels is held out."""
-    return quality_scores(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"), HELD_OUT)
+    return quality_scores(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"), held_out())
 
 
 def text_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
