@@ -14,7 +14,7 @@ from stationlab.llm.best_fit import pack_documents
 from stationlab.llm.near_copies import near_copies
 from stationlab.llm.personal_data import redacted
 from stationlab.llm.quality import quality_score
-from stationlab.llm.queries import HELD_OUT
+from stationlab.llm.queries import held_out
 from stationlab.llm.repeated_chunks import without_repeated_chunks
 from stationlab.llm.token_codec import shared_vocabulary
 from stationlab.session import work_dir
@@ -30,7 +30,7 @@ def measured(docs: DataFrame, columns: list[str]) -> DataFrame:
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that the classifier takes for good text."""
-    labels = read_table(spark, sf_dir, "labels").where(~HELD_OUT)
+    labels = read_table(spark, sf_dir, "labels").where(~held_out())
     return docs.where(quality_score(docs, labels) >= LEAST_QUALITY)
 
 
