@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,7 +36,8 @@ SLICE_BITS = 20
 BLOCK_BYTES = 1 << 20
 #: Windows that a task gathers before it sends them on.
 WINDOWS_IN_MEMORY = 1 << 21
-#: Parts of the hash range that are grouped on their own.
+#: Parts of the hash range that are grouped on their own; higher part numbers
+#: hold what needs no grouping.
 RANGES = 1 << 12
 
 
@@ -164,7 +166,7 @@ def repeated_windows(docs: DataFrame, sketch: Broadcast, count: int) -> DataFram
         none = pa.nulls(len(owners), pa.binary())
         return pa.RecordBatch.from_arrays(
             [
-                pa.nulls(len(owners), pa.int32()), pa.array(owners, pa.int64()), none, none,
+                pa.array([RANGES + o % RANGES for o in owners], pa.int32()), pa.array(owners, pa.int64()), none, none,
                 pa.array([packed(f) for f in found], pa.binary()),
             ],
             names,
@@ -208,6 +210,9 @@ def repeated_windows(docs: DataFrame, sketch: Broadcast, count: int) -> DataFram
 
         part, held = None, []
         for batch in batches:
+            settled = pc.greater_equal(batch.column(0), RANGES)
+            yield batch.filter(settled)
+            batch = batch.filter(pc.invert(settled))
             for own, *data in zip(batch.column(0).to_pylist(), *(batch.column(i) for i in (2, 3, 4)), strict=True):
                 if own != part and held:
                     yield send()
@@ -217,9 +222,8 @@ def repeated_windows(docs: DataFrame, sketch: Broadcast, count: int) -> DataFram
         if held:
             yield send()
 
-    rows = docs.mapInArrow(candidates, schema).checkpoint()
-    asked = rows.where("part IS NOT NULL").repartition("part").sortWithinPartitions("part").mapInArrow(group, schema)
-    return rows.where("part IS NULL").select("doc_id", "found").unionByName(asked.select("doc_id", "found"))
+    rows = docs.mapInArrow(candidates, schema).repartition("part").sortWithinPartitions("part")
+    return rows.mapInArrow(group, schema).select("doc_id", "found")
 
 
 def without_repeated_passages(docs: DataFrame, count: int = 13) -> DataFrame:
