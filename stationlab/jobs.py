@@ -22,12 +22,13 @@ from stationlab.operators import (
     periods,
     regimes,
     sampling,
-    upsert,
 )
-from stationlab.schema import TIME_PARTS
-from stationlab.session import work_dir
+from stationlab.schema import INDICATORS, STORED_COLUMNS, TIME_PARTS
+from stationlab.session import checkpoint_root, work_dir
 from stationlab.sources import feed as sources
 from stationlab.sources import layouts
+from stationlab.sources.csv_lines import load_csv_lines
+from stationlab.sources.latest import MEASURES, latest_rows
 from stationlab.streaming import feed_stream
 
 
@@ -35,16 +36,16 @@ def stored_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.storage_rows(sources.read_feed(spark, tables_dir))
 
 
-def station_minute_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return upsert.upsert_station_minute(stored_rows(spark, tables_dir))
+def station_minute_rows(spark: SparkSession, tables_dir: str, columns=STORED_COLUMNS, only=None) -> DataFrame:
+    return latest_rows(spark, tables_dir, "station_minute", columns, only)
 
 
-def location_hour_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return upsert.upsert_location_hour(stored_rows(spark, tables_dir))
+def location_hour_rows(spark: SparkSession, tables_dir: str, columns=STORED_COLUMNS, only=None) -> DataFrame:
+    return latest_rows(spark, tables_dir, "location_hour", columns, only)
 
 
-def minute_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return upsert.upsert_minute(stored_rows(spark, tables_dir))
+def minute_rows(spark: SparkSession, tables_dir: str, columns=STORED_COLUMNS, only=None) -> DataFrame:
+    return latest_rows(spark, tables_dir, "minute", columns, only)
 
 
 # ---------------------------------------------------------------- ingest
@@ -103,7 +104,8 @@ def upsert_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _history_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     requests = sources.read_table(spark, tables_dir, sources.HISTORY_REQUESTS)
-    return history.station_history_rows(requests, station_minute_rows(spark, tables_dir))
+    rows = station_minute_rows(spark, tables_dir, INDICATORS, only=requests.select("station_id"))
+    return history.station_history_rows(requests, rows)
 
 
 def station_history_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,7 +132,7 @@ def year_month_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def history_request_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each history request can be answered, and why not."""
     requests = sources.read_table(spark, tables_dir, sources.HISTORY_REQUESTS)
-    sm = station_minute_rows(spark, tables_dir)
+    sm = station_minute_rows(spark, tables_dir, INDICATORS, only=requests.select("station_id"))
     return history.history_request_status(requests, sm, history.station_history_rows(requests, sm))
 
 
@@ -151,15 +153,22 @@ def _runs_and_seeds(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Da
     return runs, seeds
 
 
+def _run_minutes(spark: SparkSession, tables_dir: str, runs: DataFrame) -> DataFrame:
+    """The minute table of the months that the runs ask about."""
+    return minute_rows(spark, tables_dir, MEASURES, only=periods.run_months(runs))
+
+
 class _RegimeInputs:
     """The minute table, valid runs and training rows of one job, each
     materialised once in the shared checkpoint folder."""
 
     def __init__(self, spark: SparkSession, tables_dir: str):
+        checkpoint_root(spark)
         self.runs, self.seeds = _runs_and_seeds(spark, tables_dir)
-        self.minute = minute_rows(spark, tables_dir).checkpoint()
-        self.valid = periods.valid_runs(self.runs, self.seeds, self.minute).checkpoint()
-        self.training = periods.training_rows(self.runs, self.seeds, self.minute).checkpoint()
+        self.minute = _run_minutes(spark, tables_dir, self.runs).checkpoint()
+        found = periods.candidates(self.runs, self.seeds, self.minute).checkpoint()
+        self.valid = periods.valid_runs(self.runs, self.seeds, self.minute, found).checkpoint()
+        self.training = periods.training_rows(self.runs, self.seeds, self.minute, found).checkpoint()
         self.seed_centres = self.seeds.join(self.valid.select("run_id"), "run_id").select(
             "run_id", "cluster_id", F.col("seed").cast("array<double>").alias("centre")
         )
@@ -171,19 +180,19 @@ class _RegimeInputs:
 def period_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Minute-table rows in each clustering run's period."""
     runs, _ = _runs_and_seeds(spark, tables_dir)
-    return periods.period_rows(runs, minute_rows(spark, tables_dir))
+    return periods.period_rows(runs, _run_minutes(spark, tables_dir, runs))
 
 
 def training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training observations of every valid clustering run."""
     runs, seeds = _runs_and_seeds(spark, tables_dir)
-    return periods.training_rows(runs, seeds, minute_rows(spark, tables_dir))
+    return periods.training_rows(runs, seeds, _run_minutes(spark, tables_dir, runs))
 
 
 def cluster_run_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each clustering run can be trained, and why not."""
     runs, seeds = _runs_and_seeds(spark, tables_dir)
-    return periods.run_status(runs, seeds, minute_rows(spark, tables_dir))
+    return periods.run_status(runs, seeds, _run_minutes(spark, tables_dir, runs))
 
 
 def nearest_seed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -291,7 +300,8 @@ def kmeans_label_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every station report of a run's period scored against its regimes."""
     r = _RegimeInputs(spark, tables_dir)
     centres, _ = r.train()
-    return regimes.label_reports(r.valid, station_minute_rows(spark, tables_dir), centres)
+    reports = station_minute_rows(spark, tables_dir, MEASURES, only=periods.run_months(r.valid))
+    return regimes.label_reports(r.valid, reports, centres)
 
 
 def uniform_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -314,8 +324,10 @@ def kmeans_random_seeds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _map_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    checkpoint_root(spark)
     requests = sources.read_table(spark, tables_dir, sources.MAP_REQUESTS)
-    points = kriging.snapshot_points(requests, location_hour_rows(spark, tables_dir))
+    rows = location_hour_rows(spark, tables_dir, INDICATORS, only=requests.select("year", "month", "day", "hour"))
+    points = kriging.snapshot_points(requests, rows)
     return requests, points
 
 
@@ -400,7 +412,7 @@ def kriging_local_neighbourhood(spark: SparkSession, tables_dir: str) -> DataFra
 
 def hourly_indicator_extents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per hour and indicator: reporting locations and value range."""
-    return kriging.hourly_indicator_extents(location_hour_rows(spark, tables_dir))
+    return kriging.hourly_indicator_extents(location_hour_rows(spark, tables_dir, INDICATORS))
 
 
 # ---------------------------------------------------------------- record statistics and audits
@@ -408,32 +420,32 @@ def hourly_indicator_extents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def all_station_monthly_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly statistics of every indicator at every station."""
-    return climate.all_station_monthly_stats(station_minute_rows(spark, tables_dir))
+    return climate.all_station_monthly_stats(station_minute_rows(spark, tables_dir, INDICATORS))
 
 
 def all_station_seasonal_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seasonal statistics of every indicator at every station."""
-    return climate.all_station_seasonal_stats(station_minute_rows(spark, tables_dir))
+    return climate.all_station_seasonal_stats(station_minute_rows(spark, tables_dir, INDICATORS))
 
 
 def station_climatology(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calendar-month climatology of every indicator at every station."""
-    return climate.station_climatology(station_minute_rows(spark, tables_dir))
+    return climate.station_climatology(station_minute_rows(spark, tables_dir, INDICATORS))
 
 
 def monthly_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Station-month departures from the station's usual month."""
-    return climate.monthly_anomalies(climate.all_station_monthly_stats(station_minute_rows(spark, tables_dir)))
+    return climate.monthly_anomalies(climate.all_station_monthly_stats(station_minute_rows(spark, tables_dir, INDICATORS)))
 
 
 def approx_distinct_stations_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct reporting stations per month."""
-    return climate.approx_distinct_stations_per_month(station_minute_rows(spark, tables_dir))
+    return climate.approx_distinct_stations_per_month(station_minute_rows(spark, tables_dir, ()))
 
 
 def approx_station_month_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate temperature median and 90th percentile per station-month."""
-    return climate.approx_station_month_quantiles(station_minute_rows(spark, tables_dir))
+    return climate.approx_station_month_quantiles(station_minute_rows(spark, tables_dir, ("tmpf",)))
 
 
 def late_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -443,18 +455,22 @@ def late_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def station_location_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stations reported at more than one location."""
-    return audit.station_location_changes(station_minute_rows(spark, tables_dir))
+    return audit.station_location_changes(station_minute_rows(spark, tables_dir, ("latitude", "longitude")))
 
 
 def minute_collision_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reports the per-minute layout loses, per year."""
-    stored = stored_rows(spark, tables_dir)
-    return audit.minute_collision_loss(upsert.upsert_station_minute(stored), upsert.upsert_minute(stored))
+    return audit.minute_collision_loss(station_minute_rows(spark, tables_dir, ()), minute_rows(spark, tables_dir, ()))
 
 
 def station_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report count, time span, active months and locations per station."""
-    return audit.station_coverage(station_minute_rows(spark, tables_dir))
+    return audit.station_coverage(station_minute_rows(spark, tables_dir, ("latitude", "longitude")))
+
+
+def wind_rose(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often and how strongly the wind blows from each point, per station."""
+    return climate.wind_rose(station_minute_rows(spark, tables_dir, ("drct", "sknt")))
 
 
 def duplicate_report_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -471,6 +487,12 @@ def load_station_minute_table(spark: SparkSession, tables_dir: str, out_dir: str
     return layouts.load_layout(sources.read_feed(spark, tables_dir), out, "station_minute")
 
 
+def station_history_csv_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load downloaded CSV lines into a station-minute table of their own."""
+    lines = sources.read_table(spark, tables_dir, "report_csv_lines")
+    return load_csv_lines(lines, out_dir or work_dir(spark, "csv-station-minute"))
+
+
 def load_location_hour_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the feed into the location-hour table and return it as written."""
     out = out_dir or work_dir(spark, "location-hour")
@@ -505,6 +527,9 @@ def incremental_feed_merge(
 
 
 def _stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = sources.table_path(tables_dir, sources.FEED)
+    if sources.is_folder(spark, path):
+        return feed_stream.feed_stream(spark, path)
     return feed_stream.feed_stream(spark, tables_dir, file_glob=f"{sources.FEED}.parquet")
 
 

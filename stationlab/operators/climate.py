@@ -89,3 +89,28 @@ def approx_station_month_quantiles(station_minute: DataFrame, accuracy: int = QU
         .agg(F.count(v).alias("n"), q.alias("_q"))
         .select("station_id", "year", "month", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
     )
+
+
+POINTS = ("N", "NNE", "NE", "ENE", "E", "ESE", "SE", "SSE", "S", "SSW", "SW", "WSW", "W", "WNW", "NW", "NNW")
+
+
+def wind_rose(station_minute: DataFrame) -> DataFrame:
+    """Reports per station and compass point, with their share and wind speeds.
+
+    Reports without wind are 'calm'.  Halfway directions go to the clockwise
+    point, and 0 and 360 are both N.  Others without speed or direction are
+    left out.
+    """
+    speed, degrees = F.col("sknt").cast("double"), F.col("drct").cast("double")
+    point = F.pmod(F.floor(degrees / 22.5 + 0.5), F.lit(16)).cast("int")
+    direction = F.when(speed == 0, F.lit("calm")).when(
+        (speed > 0) & degrees.between(0, 360), F.get(F.array(*(F.lit(p) for p in POINTS)), point)
+    )
+    rose = (
+        station_minute.select("station_id", direction.alias("direction"), speed.alias("speed"))
+        .filter(F.col("direction").isNotNull()).groupBy("station_id", "direction")
+        .agg(F.count("*").alias("n"), F.avg("speed").alias("mean_sknt"), F.max("speed").alias("max_sknt"))
+    )
+    # At most 17 rows a station.
+    share = F.col("n") / F.sum("n").over(Window.partitionBy("station_id"))
+    return rose.select("station_id", "direction", "n", share.alias("share"), "mean_sknt", "max_sknt")

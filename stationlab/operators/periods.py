@@ -91,6 +91,12 @@ def in_period() -> Column:
     )
 
 
+def run_months(runs: DataFrame) -> DataFrame:
+    """year and month of every month that some run's period touches."""
+    same_year = runs.filter(F.col("start_year") == F.col("end_year"))
+    return same_year.select(F.col("start_year").alias("year"), F.explode(period_months()).alias("month")).distinct()
+
+
 def period_observations(
     runs: DataFrame, table: DataFrame, keep: tuple[str, ...] = (), salt: int = 1
 ) -> DataFrame:
@@ -160,7 +166,18 @@ def _candidates(checked: DataFrame, minute_table: DataFrame) -> DataFrame:
     )
 
 
-def run_status(runs: DataFrame, seeds: DataFrame, minute_table: DataFrame) -> DataFrame:
+def candidates(runs: DataFrame, seeds: DataFrame, minute_table: DataFrame) -> DataFrame:
+    """Complete rows in the period and area of every run that may be trained.
+
+    The three functions below take them as found, so that a job can compute them
+    once.
+    """
+    return _candidates(checked_runs(runs, seeds), minute_table)
+
+
+def run_status(
+    runs: DataFrame, seeds: DataFrame, minute_table: DataFrame, found: DataFrame | None = None
+) -> DataFrame:
     """One row per run: status and training row count.
 
     status is the first of 'bad_period', 'bad_k', 'bad_indicators',
@@ -168,7 +185,8 @@ def run_status(runs: DataFrame, seeds: DataFrame, minute_table: DataFrame) -> Da
     the first three.
     """
     checked = checked_runs(runs, seeds)
-    counts = _candidates(checked, minute_table).groupBy("run_id").agg(F.count(F.lit(1)).alias("_rows"))
+    found = _candidates(checked, minute_table) if found is None else found
+    counts = found.groupBy("run_id").agg(F.count(F.lit(1)).alias("_rows"))
     j = checked.join(counts, "run_id", "left")
     rows = F.coalesce(F.col("_rows"), F.lit(0)).cast("bigint")
     early = F.coalesce(F.col("pre_status").isin("bad_period", "bad_k", "bad_indicators"), F.lit(False))
@@ -184,18 +202,22 @@ def run_status(runs: DataFrame, seeds: DataFrame, minute_table: DataFrame) -> Da
     )
 
 
-def valid_runs(runs: DataFrame, seeds: DataFrame, minute_table: DataFrame) -> DataFrame:
+def valid_runs(
+    runs: DataFrame, seeds: DataFrame, minute_table: DataFrame, found: DataFrame | None = None
+) -> DataFrame:
     """Runs whose status is 'ok', with matched names and training count."""
-    status = run_status(runs, seeds, minute_table).filter(F.col("status") == "ok")
+    status = run_status(runs, seeds, minute_table, found).filter(F.col("status") == "ok")
     checked = checked_runs(runs, seeds).drop("pre_status")
     return checked.join(status.select("run_id", "rows"), "run_id")
 
 
-def training_rows(runs: DataFrame, seeds: DataFrame, minute_table: DataFrame) -> DataFrame:
+def training_rows(
+    runs: DataFrame, seeds: DataFrame, minute_table: DataFrame, found: DataFrame | None = None
+) -> DataFrame:
     """Training observations of every valid run: period rows in the area
     with every run indicator present, features in run order."""
     checked = checked_runs(runs, seeds)
-    cands = _candidates(checked, minute_table)
+    cands = _candidates(checked, minute_table) if found is None else found
     counts = cands.groupBy("run_id").agg(F.count(F.lit(1)).alias("_rows"))
     ok = (
         checked.filter(F.col("pre_status").isNull())

@@ -36,20 +36,25 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: str = "ingest_seq")
     )
 
 
+def _in_order(rows: DataFrame) -> DataFrame:
+    """Those of the stored columns that rows has, in stored order."""
+    return rows.select(*[c for c in STORED_COLUMNS if c in rows.columns])
+
+
 def upsert_station_minute(stored: DataFrame) -> DataFrame:
     """One row per station and minute; station text compares exactly."""
-    return last_per_key(stored, STATION_MINUTE_KEY).select(*STORED_COLUMNS)
+    return _in_order(last_per_key(stored, STATION_MINUTE_KEY))
 
 
 def upsert_location_hour(stored: DataFrame) -> DataFrame:
     """One row per 32-bit location and hour, whatever the minute or station."""
-    return last_per_key(stored, LOCATION_HOUR_KEY).select(*STORED_COLUMNS)
+    return _in_order(last_per_key(stored, LOCATION_HOUR_KEY))
 
 
 def upsert_minute(stored: DataFrame) -> DataFrame:
     """One row per minute across all stations: stations reporting in the
     same minute overwrite each other."""
-    return last_per_key(stored, MINUTE_KEY).select(*STORED_COLUMNS)
+    return _in_order(last_per_key(stored, MINUTE_KEY))
 
 
 UPSERTS = {

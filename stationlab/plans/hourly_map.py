@@ -12,10 +12,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationlab.operators import kriging, upsert
-from stationlab.operators.ingest import storage_rows
-from stationlab.session import work_dir
+from stationlab.operators import kriging
+from stationlab.schema import INDICATORS
+from stationlab.session import checkpoint_root, work_dir
 from stationlab.sources import feed as sources
+from stationlab.sources.latest import latest_rows
 
 
 @dataclass
@@ -42,12 +43,13 @@ def hourly_maps(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     ``status`` under ``out_dir`` (default: a new folder under the shared
     checkpoint folder)."""
     requests = sources.read_table(spark, tables_dir, sources.MAP_REQUESTS)
-    location_hour = upsert.upsert_location_hour(storage_rows(sources.read_feed(spark, tables_dir)))
-    location_hour = location_hour.checkpoint()
+    checkpoint_root(spark)
+    hours = requests.select("year", "month", "day", "hour")
+    location_hour = latest_rows(spark, tables_dir, "location_hour", INDICATORS, only=hours)
     cells, points = raster(requests, location_hour)
     status = kriging.map_request_status(requests, points)
     out = out_dir or work_dir(spark, "hourly-maps")
-    cells.write.mode("overwrite").partitionBy("request_id").parquet(f"{out}/raster")
+    cells.repartitionByRange("request_id", "cell_id").sortWithinPartitions("request_id", "cell_id").write.mode("overwrite").parquet(f"{out}/raster")
     status.write.mode("overwrite").parquet(f"{out}/status")
     r = spark.read.parquet(f"{out}/raster").select(
         "request_id", "cell_id", "cell_lat", "cell_lon", "estimate", "variance", "band"

@@ -14,10 +14,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlab.operators import kmeans, periods, regimes, upsert
-from stationlab.operators.ingest import storage_rows
-from stationlab.session import work_dir
+from stationlab.operators import kmeans, periods, regimes
+from stationlab.session import checkpoint_root, work_dir
 from stationlab.sources import feed as sources
+from stationlab.sources.latest import MEASURES, latest_rows
 
 
 @dataclass
@@ -31,8 +31,9 @@ class RegimeMap:
 
 def train_regimes(runs: DataFrame, seeds: DataFrame, minute_table: DataFrame):
     """(valid runs, training rows, trained centres) of a run table."""
-    valid = periods.valid_runs(runs, seeds, minute_table).checkpoint()
-    training = periods.training_rows(runs, seeds, minute_table).checkpoint()
+    found = periods.candidates(runs, seeds, minute_table).checkpoint()
+    valid = periods.valid_runs(runs, seeds, minute_table, found).checkpoint()
+    training = periods.training_rows(runs, seeds, minute_table, found).checkpoint()
     seed_centres = seeds.join(valid.select("run_id"), "run_id").select(
         "run_id", "cluster_id", F.col("seed").cast("array<double>").alias("centre")
     )
@@ -60,7 +61,8 @@ def regime_map(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
     """
     runs = sources.read_table(spark, tables_dir, sources.CLUSTER_RUNS)
     seeds = sources.read_table(spark, tables_dir, sources.CLUSTER_SEEDS)
-    minute = upsert.upsert_minute(storage_rows(sources.read_feed(spark, tables_dir))).checkpoint()
+    checkpoint_root(spark)
+    minute = latest_rows(spark, tables_dir, "minute", MEASURES, only=periods.run_months(runs)).checkpoint()
     result = label_map(runs, seeds, minute)
     out = out_dir or work_dir(spark, "regime-map")
     for name in ("labels", "centres", "per_month", "status"):

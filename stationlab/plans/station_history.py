@@ -13,10 +13,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationlab.operators import history, upsert
-from stationlab.operators.ingest import storage_rows
-from stationlab.session import work_dir
+from stationlab.operators import history
+from stationlab.schema import INDICATORS
+from stationlab.session import checkpoint_root, work_dir
 from stationlab.sources import feed as sources
+from stationlab.sources.latest import latest_rows
 
 
 @dataclass
@@ -46,7 +47,9 @@ def station_indicator_history(spark: SparkSession, tables_dir: str, out_dir: str
     ``seasonal``, ``matrix`` and ``status`` under ``out_dir`` (default: a
     new folder under the shared checkpoint folder)."""
     requests = sources.read_table(spark, tables_dir, sources.HISTORY_REQUESTS)
-    station_minute = upsert.upsert_station_minute(storage_rows(sources.read_feed(spark, tables_dir))).checkpoint()
+    checkpoint_root(spark)
+    stations = requests.select("station_id")
+    station_minute = latest_rows(spark, tables_dir, "station_minute", INDICATORS, only=stations).checkpoint()
     result = answer(requests, station_minute)
     out = out_dir or work_dir(spark, "station-history")
     names = ("monthly", "seasonal", "matrix", "status")

@@ -28,22 +28,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def balanced(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
-
-    A feed of a few large row groups would otherwise be parsed by a handful
-    of tasks.  A feed of many files already has enough splits and is left
-    alone, so no shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a table is stored as a folder of part files, in any file system."""
+    jvm = spark._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(target).isDirectory()
 
 
 def read_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw report feed: ingest_seq, source_file and the 31 text fields."""
-    return balanced(read_table(spark, tables_dir, FEED))
+    return read_table(spark, tables_dir, FEED)
 
 
 def read_csv_feed(spark: SparkSession, path: str) -> DataFrame:

@@ -35,3 +35,16 @@ def test_label_reports_join_is_salted(spark):
     runs = read_table(spark, tables, "cluster_runs").select("run_id", *periods.START, *periods.END)
     obs = periods.period_observations(runs, jobs.station_minute_rows(spark, tables), salt=8)
     assert "_salt" in _plan(obs)
+
+
+def test_requests_prune_the_feed_before_the_upsert(spark):
+    tables = data_dir("sf0.001")
+    for df in (
+        jobs.monthly_stats(spark, tables),
+        jobs.hour_snapshot_points(spark, tables),
+        jobs.period_rows(spark, tables),
+    ):
+        plan = _plan(df)
+        assert "metar" not in plan
+        assert "LeftSemi" in plan
+        assert plan.rindex("LeftSemi") > plan.rindex("partial_max_by")

@@ -8,6 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from stationlab import jobs
 from stationlab.operators import climate, ingest, upsert
 from stationlab.sources.feed import read_feed
 from stationlab.streaming import feed_stream
@@ -58,3 +59,11 @@ def test_counts_and_monthly_stats_streams(spark):
     stats = feed_stream.monthly_stats(stream, out)
     want = climate.all_station_monthly_stats(upsert.upsert_station_minute(ingest.storage_rows(feed)))
     assert_same_rows(spark_rows(stats), spark_rows(want))
+
+
+def test_streams_read_a_feed_stored_as_part_files(spark, tmp_path):
+    feed = read_feed(spark, data_dir("odd"))
+    feed.repartition(3).write.parquet(str(tmp_path / "asos_reports.parquet"))
+    assert_same_rows(spark_rows(jobs.stream_file_counts(spark, str(tmp_path))), spark_rows(ingest.ingest_file_counts(feed)))
+    rejected = jobs.stream_rejected_reports(spark, str(tmp_path)).select("ingest_seq", "reason")
+    assert_same_rows(spark_rows(rejected), spark_rows(ingest.rejected_reports(feed).select("ingest_seq", "reason")))
