@@ -24,7 +24,7 @@ LEAST_QUALITY = 0.7
 
 
 def measured(docs: DataFrame, columns: list[str]) -> DataFrame:
-    """docs with its own columns only, and n_chars as the text now has it."""
+    """The columns of docs, with n_chars as the text now has it."""
     return docs.withColumn("n_chars", F.length("text").cast("long")).select(*columns)
 
 
@@ -36,7 +36,9 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def line_chunks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove chunks of lines that occur before."""
-    return measured(without_repeated_chunks(docs), docs.columns)
+    left = without_repeated_chunks(docs.select("doc_id", "text", F.struct("*").alias("row")))
+    own = [F.col("text") if c == "text" else F.col(f"row.`{c}`").alias(c) for c in docs.columns]
+    return measured(left.select(*own), docs.columns)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
