@@ -17,7 +17,7 @@ VALID_PATTERN = r"^([0-9]+)-([0-9]+)-([0-9]+) ([0-9]+):([0-9]+)"
 
 # Decimal number: optional sign, digits with an optional fraction (or a bare
 # fraction), optional exponent, white space allowed around it.
-DECIMAL_PATTERN = r"^\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)\s*$"
+DECIMAL_PATTERN = r"^\s*[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*$"
 
 
 def _col(c: str | Column) -> Column:
@@ -48,8 +48,8 @@ def is_decimal(text: str | Column) -> Column:
 def decimal_or_null(text: str | Column) -> Column:
     """The decimal number in the text as a double; null for 'M', empty,
     null or any other text."""
-    number = F.regexp_extract(_col(text), DECIMAL_PATTERN, 1)
-    return F.nullif(number, F.lit("")).cast("double")
+    c = _col(text)
+    return F.when((c != F.lit(MISSING)) & c.rlike(DECIMAL_PATTERN), c.try_cast("double"))
 
 
 def is_damaged_number(text: str | Column) -> Column:

@@ -9,6 +9,8 @@ the number of input splits and needs no shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,29 +45,35 @@ def rejection_reason() -> Column:
 
 def damaged_condition() -> Column:
     """True when any numeric field is neither 'M' nor a decimal number."""
-    flags = [is_damaged_number(f) for f in NUMERIC_FIELDS]
-    out = flags[0]
-    for f in flags[1:]:
-        out = out | f
-    return out
+    return F.exists(F.array(*NUMERIC_FIELDS), is_damaged_number)
 
 
-def parse_reports(feed: DataFrame) -> DataFrame:
+def parse_reports(feed: DataFrame, columns: Collection[str] = PARSED_COLUMNS) -> DataFrame:
     """Typed observations of the accepted lines; repeated lines all stay.
 
     ``station_id`` is the station text verbatim; the numeric fields become
     doubles (null for 'M', empty, null or other text); text fields keep
-    everything but 'M'.
+    everything but 'M'.  ``columns`` are the parsed columns to return; the text
+    behind the others is not read.
+
+    All numeric fields are read by one expression over an array.  Written out
+    field by field, they make a generated method too long for the JVM to compile,
+    which is then interpreted and takes several times as long.
     """
-    return feed.filter(accepted_condition()).select(
+    numbers = [c for c in ("latitude", "longitude", *NUMERIC_FIELDS) if c in columns]
+    raw = {"latitude": "lat", "longitude": "lon"}
+    texts = F.array(*[F.col(raw.get(c, c)) for c in numbers]).cast("array<string>")
+    parsed = feed.filter(accepted_condition()).select(
         F.col("ingest_seq").cast("bigint").alias("ingest_seq"),
         F.col("station").alias("station_id"),
         *time_parts("valid"),
-        decimal_or_null("lat").alias("latitude"),
-        decimal_or_null("lon").alias("longitude"),
-        *[decimal_or_null(f).alias(f) for f in NUMERIC_FIELDS],
+        F.transform(texts, decimal_or_null).alias("_numbers"),
         *[missing_text(f).alias(f) for f in TEXT_FIELDS],
     )
+    place = {c: i for i, c in enumerate(numbers)}
+    return parsed.select(
+        *[F.col("_numbers")[place[c]].alias(c) if c in place else F.col(c) for c in PARSED_COLUMNS if c in columns]
+    )
 
 
 def rejected_reports(feed: DataFrame) -> DataFrame:
@@ -107,17 +115,17 @@ def ingest_file_counts(feed: DataFrame) -> DataFrame:
 
 
 def to_storage(parsed: DataFrame) -> DataFrame:
-    """Project parsed observations onto the stored columns: coordinates and
-    the 13 indicators narrowed to 32-bit floats, 8 fields dropped."""
+    """Project parsed observations onto the stored columns that they have:
+    coordinates and the 13 indicators narrowed to 32-bit floats, 8 fields dropped."""
     narrowed = {"latitude", "longitude", *INDICATORS}
     return parsed.select(
-        *[F.col(c).cast("float").alias(c) if c in narrowed else F.col(c) for c in STORED_COLUMNS]
+        *[F.col(c).cast("float").alias(c) if c in narrowed else F.col(c) for c in STORED_COLUMNS if c in parsed.columns]
     )
 
 
-def storage_rows(feed: DataFrame) -> DataFrame:
+def storage_rows(feed: DataFrame, columns: Collection[str] = STORED_COLUMNS) -> DataFrame:
     """Stored observations of every accepted line, with their feed position."""
-    return to_storage(parse_reports(feed))
+    return to_storage(parse_reports(feed, columns))
 
 
 def first_accepted_reports(feed: DataFrame, n: int = 1000) -> DataFrame:

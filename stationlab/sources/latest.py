@@ -7,7 +7,7 @@ ask about.  Those are part of the upsert's key, so filtering first changes no ro
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,7 +22,7 @@ MEASURES = ("station_id", "latitude", "longitude", *INDICATORS)
 
 def latest_rows(
     spark: SparkSession, tables_dir: str, layout: str,
-    columns: Sequence[str] = STORED_COLUMNS, only: DataFrame | None = None,
+    columns: Collection[str] = STORED_COLUMNS, only: DataFrame | None = None,
 ) -> DataFrame:
     """The upserted rows of one layout: its key, ingest_seq and the columns.
 
@@ -30,7 +30,7 @@ def latest_rows(
     into the upsert.
     """
     wanted = {"ingest_seq", *LAYOUT_KEYS[layout], *columns}
-    rows = storage_rows(read_feed(spark, tables_dir)).select(*[c for c in STORED_COLUMNS if c in wanted])
+    rows = storage_rows(read_feed(spark, tables_dir), wanted)
     if only is not None:
         rows = rows.join(only.distinct(), only.columns, "left_semi")
     return UPSERTS[layout](rows)
