@@ -3,27 +3,30 @@
 A *model* is identified by key columns (``run_id``, or ``run_id`` and
 ``j`` for a sweep over cluster counts).  Points carry their model key and a
 ``features`` array; centres carry the key, ``cluster_id`` (0..k-1) and a
-``centre`` array.  One pass:
+``centre`` array.  Training first packs the points, where they lie, into blocks
+of a few thousand.  One pass then:
 
-1. gathers each model's k centres into one array (k is a run parameter, so
-   that row stays small) and joins it to the model's points;
-2. assigns every point to its nearest centre by Euclidean distance on raw
-   values, ties to the lowest cluster_id;
-3. sums features per (model, cluster) - a hash aggregate with map-side
-   combine over at most 13 fixed feature slots - and moves each centre to
-   the mean of its points; a centre without points stays put.
+1. joins each block to its model's centres, one small row per model;
+2. assigns the points of a block to their nearest centre with NumPy, by Euclidean
+   distance on raw values, ties to the lowest cluster_id, and returns one row of
+   sums per cluster and block;
+3. adds these up per cluster and moves each centre to the mean of its points; a
+   centre without points stays put.
 
 A model stops after the pass whose largest centre move is below the
-tolerance, or after ``max_passes``.  The small per-centre state is
+tolerance, or after ``max_passes``.  The state, one row per model, is
 checkpointed to the session's shared checkpoint folder after every pass, so
 lineage stays flat and a lost executor never replays earlier passes; the
-driver only ever receives the number of models still running.
+driver only ever receives the number of centres still moving.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,9 +36,11 @@ from stationlab.session import checkpoint_root
 
 TOLERANCE = 0.01
 MAX_PASSES = 20
-# Centre rows up to which the centres are broadcast to the points; beyond
-# it the points are shuffled to the centres.
+# Centre rows up to which the centres are broadcast to the points.  Beyond it both
+# sides are shuffled, each model over this many join keys, as one may hold most points.
 BROADCAST_CENTRES = 200_000
+SPREAD = 64
+BLOCK_POINTS = 4096
 
 
 def centre_arrays(centres: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -46,77 +51,123 @@ def centre_arrays(centres: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def assign(
-    points: DataFrame, centres: DataFrame, keys: Sequence[str], centre_rows: int | None = None
+def with_model(
+    rows: DataFrame, models: DataFrame, keys: Sequence[str], centre_rows: int, how: str = "inner"
 ) -> DataFrame:
-    """Points with ``cluster_id`` of the nearest centre and ``distance``.
+    """rows, each with the row of its model; models hold centre_rows centres in all."""
+    if centre_rows <= BROADCAST_CENTRES:
+        return rows.join(F.broadcast(models), list(keys), how)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(SPREAD)).cast("int"))
+    copies = models.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
-    When ``centre_rows`` (the number of centre rows, counted by the caller)
-    is at most ``BROADCAST_CENTRES``, the centres are broadcast so the
-    points are never shuffled; otherwise Spark's own join choice applies.
-    """
-    cents = centre_arrays(centres, keys)
-    if centre_rows is not None and centre_rows <= BROADCAST_CENTRES:
-        cents = F.broadcast(cents)
-    dists = F.transform("cents", lambda c: euclidean(F.col("features"), c))
+
+def assign(
+    points: DataFrame, centres: DataFrame, keys: Sequence[str], vector: str = "features", how: str = "inner"
+) -> DataFrame:
+    """Points with ``cluster_id`` of the nearest centre and ``distance``, ties to the
+    lowest; both are null where the ``vector`` column is."""
+    joined = with_model(points, centre_arrays(centres, keys), keys, centres.count(), how)
+    distances = F.transform("cents", lambda c: euclidean(F.col(vector), c))
     nearest = F.array_min("_d")
     return (
-        points.join(cents, list(keys))
-        .withColumn("_d", dists)
+        joined.withColumn("_d", F.when(F.col(vector).isNotNull(), distances))
         .withColumn("cluster_id", (F.array_position("_d", nearest) - 1).cast("int"))
         .withColumn("distance", nearest)
         .drop("_d", "cents")
     )
 
 
-def _slot(i: int):
-    return F.try_element_at(F.col("features"), F.lit(i + 1))
+def key_types(rows: DataFrame, keys: Sequence[str]) -> str:
+    return ", ".join(f"{k} {rows.schema[k].dataType.simpleString()}" for k in keys)
 
 
-def cluster_sums(assigned: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Member count, per-slot feature sums and squared distances per cluster."""
-    return assigned.groupBy(*keys, "cluster_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.sum(_slot(i)).alias(f"_s{i}") for i in range(MAX_DIMENSIONS)],
-        F.sum(F.col("distance") * F.col("distance")).alias("_sq"),
-    )
+def point_blocks(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The points of each model as matrices of up to BLOCK_POINTS rows, one per
+    row of the result; no point leaves its partition."""
+    keys = list(keys)
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for key, group in batch.groupby(keys):
+                for start in range(0, len(group), BLOCK_POINTS):
+                    matrix = np.stack(group["features"].iloc[start:start + BLOCK_POINTS]).astype("float64")
+                    yield pd.DataFrame([[*key, matrix.tobytes()]], columns=[*keys, "block"])
+
+    schema = key_types(points, keys) + ", block binary"
+    return points.select(*keys, "features").mapInPandas(pack, schema)
+
+
+def block_sums(matrix: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per centre: points nearest to it, their sum, and their squared distances."""
+    squares = np.zeros((len(matrix), len(centres)))
+    for i in range(matrix.shape[1]):
+        squares += (matrix[:, i, None] - centres[None, :, i]) ** 2
+    distances = np.sqrt(squares)
+    label = distances.argmin(axis=1)
+    k = len(centres)
+    sums = np.stack([np.bincount(label, column, minlength=k) for column in matrix.T], axis=1)
+    return np.bincount(label, minlength=k), sums, np.bincount(label, distances.min(axis=1) ** 2, minlength=k)
 
 
-def update(centres: DataFrame, sums: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """New centre per (model, cluster): the members' mean, or the old centre
-    when it has none; with ``n``, ``shift`` and the pass cost share ``_sq``."""
-    j = centres.select(*keys, "cluster_id", "centre").join(sums, [*keys, "cluster_id"], "left")
-    n = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
-    means = F.slice(
-        F.array(*[(F.col(f"_s{i}") / F.col("n")).cast("double") for i in range(MAX_DIMENSIONS)]),
-        1,
-        F.size("centre"),
+def cluster_sums(blocks: DataFrame, models: DataFrame, keys: Sequence[str], centre_rows: int) -> DataFrame:
+    """Per block and cluster with points in it: n, sums of the features, _sq."""
+    keys = list(keys)
+    flat = models.select(
+        *keys, F.flatten(F.transform("cents", lambda c: c["centre"])).alias("flat"), F.size("cents").alias("k")
+    )
+
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.to_dict("records"):
+                centres = np.asarray(row["flat"], dtype="float64").reshape(row["k"], -1)
+                matrix = np.frombuffer(row["block"]).reshape(-1, centres.shape[1])
+                n, sums, squares = block_sums(matrix, centres)
+                hit = np.flatnonzero(n)
+                yield pd.DataFrame({
+                    **{key: [row[key]] * len(hit) for key in keys},
+                    "cluster_id": hit, "n": n[hit], "sums": list(sums[hit]), "_sq": squares[hit],
+                })
+
+    schema = key_types(blocks, keys) + ", cluster_id int, n long, sums array<double>, _sq double"
+    return with_model(blocks, flat, keys, centre_rows).mapInPandas(add_up, schema)
+
+
+def moved(models: DataFrame, sums: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The models after one pass: its number, cents with their new n and centre, the
+    largest centre move and the cost of the assignment."""
+    old = models.select(*keys, "pass", F.inline("cents")).select(
+        *keys, "pass", "cluster_id", F.lit(0).cast("long").alias("n"), F.lit(None).cast("array<double>").alias("sums"),
+        F.lit(0.0).alias("_sq"), F.col("centre").alias("_old"),
     )
-    new = F.when(n > 0, means).otherwise(F.col("centre"))
-    return j.select(
-        *keys,
-        "cluster_id",
-        F.col("centre").alias("_old"),
-        new.alias("centre"),
-        n.alias("n"),
-        F.coalesce(F.col("_sq"), F.lit(0.0)).alias("_sq"),
-    ).withColumn("shift", euclidean(F.col("_old"), F.col("centre")))
-
-
-def _model_stats(updated: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return updated.groupBy(*keys).agg(
-        F.max("shift").alias("max_shift"), F.sum("_sq").alias("cost")
+    slots = [F.sum(F.try_element_at("sums", F.lit(i + 1))).alias(f"_s{i}") for i in range(MAX_DIMENSIONS)]
+    totals = old.unionByName(sums, allowMissingColumns=True).groupBy(*keys, "cluster_id").agg(
+        F.max("pass").alias("pass"), F.max("_old").alias("_old"), F.sum("n").alias("n"), F.sum("_sq").alias("_sq"), *slots
     )
+    means = F.slice(F.array(*[F.col(f"_s{i}") / F.col("n") for i in range(MAX_DIMENSIONS)]), 1, F.size("_old"))
+    new = totals.withColumn("centre", F.when(F.col("n") > 0, means).otherwise(F.col("_old")))
+    return new.groupBy(*keys).agg(
+        (F.max("pass") + 1).alias("pass"),
+        F.sort_array(F.collect_list(F.struct("cluster_id", "centre", "n"))).alias("cents"),
+        F.max(euclidean(F.col("_old"), F.col("centre"))).alias("max_shift"),
+        F.sum("_sq").alias("cost"),
+    )
+
+
+def starting_models(seeds: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per model with its seeds as centres."""
+    seed = F.struct("cluster_id", F.col("centre").cast("array<double>").alias("centre"), F.lit(0).cast("long").alias("n"))
+    return seeds.groupBy(*keys).agg(F.lit(0).alias("pass"), F.sort_array(F.collect_list(seed)).alias("cents"))
 
 
 def first_pass(points: DataFrame, seeds: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """One update from the seeds: (centres with n, per-model shift)."""
-    sums = cluster_sums(assign(points, seeds, keys), keys)
-    updated = update(seeds, sums, keys)
-    stats = _model_stats(updated, keys).select(
-        *keys, "max_shift", (F.col("max_shift") < TOLERANCE).alias("converged")
-    )
-    return updated.select(*keys, "cluster_id", "n", "centre"), stats
+    checkpoint_root(points.sparkSession)
+    models = starting_models(seeds, keys)
+    sums = cluster_sums(point_blocks(points, keys), models, keys, seeds.count())
+    after = moved(models, sums, keys).checkpoint()
+    stats = after.select(*keys, "max_shift", (F.col("max_shift") < TOLERANCE).alias("converged"))
+    return after.select(*keys, F.inline("cents")).select(*keys, "cluster_id", "n", "centre"), stats
 
 
 def train(
@@ -131,51 +182,26 @@ def train(
     Returns (centres, trace): centres has keys, cluster_id, centre, n (from
     the last assignment, against the centres before its update) and passes;
     trace has keys, pass, max_shift and cost of every pass.
-    ``points`` should already be materialised (checkpointed or cached).
     """
     checkpoint_root(points.sparkSession)
     keys = list(keys)
-    state = seeds.select(
-        *keys,
-        "cluster_id",
-        F.col("centre").cast("array<double>").alias("centre"),
-        F.lit(0).cast("bigint").alias("n"),
-        F.lit(0).alias("passes"),
-        F.lit(False).alias("done"),
-        F.lit(None).cast("double").alias("max_shift"),
-        F.lit(None).cast("double").alias("cost"),
-    ).checkpoint()
-    active_rows = state.count()
-    traces = []
-    for p in range(1, max_passes + 1):
-        active = state.filter(~F.col("done"))
-        sums = cluster_sums(assign(points, active, keys, active_rows), keys)
-        updated = update(active, sums, keys)
-        stats = _model_stats(updated, keys)
-        step = updated.join(stats, keys).select(
-            *keys,
-            "cluster_id",
-            "centre",
-            "n",
-            F.lit(p).alias("passes"),
-            ((F.col("max_shift") < tolerance) | F.lit(p >= max_passes)).alias("done"),
-            "max_shift",
-            "cost",
-        )
-        state = state.filter("done").unionByName(step).checkpoint()
-        traces.append(
-            state.filter(F.col("passes") == p)
-            .groupBy(*keys)
-            .agg(F.first("max_shift").alias("max_shift"), F.first("cost").alias("cost"))
-            .select(*keys, F.lit(p).alias("pass"), "max_shift", "cost")
-        )
-        active_rows = state.filter(~F.col("done")).count()
-        if active_rows == 0:
+    blocks = point_blocks(points, keys).checkpoint()
+    models = starting_models(seeds, keys).checkpoint()
+    passes = []
+    for _ in range(max_passes):
+        moving = models.agg(F.sum(F.size("cents"))).first()[0]
+        if not moving and passes:
             break
-    trace = traces[0]
-    for t in traces[1:]:
-        trace = trace.unionByName(t)
-    return state.select(*keys, "cluster_id", "centre", "n", "passes"), trace
+        after = moved(models, cluster_sums(blocks, models, keys, moving or 0), keys)
+        done = (F.col("max_shift") < tolerance) | (F.col("pass") >= max_passes)
+        passes.append(after.withColumn("done", done).checkpoint())
+        models = passes[-1].filter(~F.col("done")).select(*keys, "pass", "cents")
+    trace = reduce(DataFrame.unionByName, passes)
+    centres = trace.filter("done").select(*keys, F.col("pass").alias("passes"), F.inline("cents"))
+    return (
+        centres.select(*keys, "cluster_id", "centre", "n", "passes"),
+        trace.select(*keys, "pass", "max_shift", "cost"),
+    )
 
 
 def nearest_cost(points: DataFrame, centres: DataFrame, keys: Sequence[str]) -> DataFrame:

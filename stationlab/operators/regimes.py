@@ -10,14 +10,13 @@ labelled too.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stationlab.functions.geometry import euclidean, mercator_x, mercator_y
+from stationlab.functions.geometry import mercator_x, mercator_y
+from stationlab.operators.kmeans import assign
 from stationlab.operators.periods import (
     END,
     MAX_DIMENSIONS,
@@ -106,24 +105,10 @@ def rounded_centres(centres: DataFrame, valid: DataFrame) -> DataFrame:
     )
 
 
-def nearest_label(rows: DataFrame, centres: DataFrame, vector: str, keys: Sequence[str] = ("run_id",)) -> DataFrame:
-    """Index of the nearest centre (``centre`` arrays by cluster_id) to the
-    ``vector`` column, ties to the lowest; null when the vector is null."""
-    ordered = F.sort_array(F.collect_list(F.struct("cluster_id", "centre")))
-    cents = centres.groupBy(*keys).agg(ordered.alias("_cl")).select(
-        *keys, F.transform("_cl", lambda x: x["centre"]).alias("_cents")
-    )
-    d = F.transform("_cents", lambda c: euclidean(F.col(vector), c))
-    j = rows.join(cents, list(keys), "left").withColumn("_d", F.when(F.col(vector).isNotNull(), d))
-    return j.withColumn(
-        "cluster_id", (F.array_position("_d", F.array_min("_d")) - 1).cast("int")
-    ).withColumn("distance", F.array_min("_d")).drop("_d", "_cents")
-
-
 def cluster_map(spine: DataFrame, rounded: DataFrame) -> DataFrame:
     """Label every location-month of the spine with its nearest rounded centre."""
     centres = rounded.select("run_id", "cluster_id", F.col("rounded").alias("centre"))
-    labelled = nearest_label(spine, centres, "means")
+    labelled = assign(spine, centres, ["run_id"], "means", "left")
     return labelled.select("run_id", "latitude", "longitude", "year", "month", "cluster_id")
 
 
@@ -175,5 +160,5 @@ def label_reports(
     the period join is salted ``salt`` ways."""
     obs = period_observations(valid.select("run_id", "names", *START, *END), station_minute, salt=salt)
     rows = obs.withColumn("features", features_of()).filter(complete())
-    labelled = nearest_label(rows, centres, "features")
+    labelled = assign(rows, centres, ["run_id"])
     return labelled.select("run_id", "station_id", *TIME_PARTS, "cluster_id", "distance")
