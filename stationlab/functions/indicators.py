@@ -42,18 +42,3 @@ def indicator_value_of(name: Column, cast: str = "double") -> Column:
         branch = F.col(ind).cast(cast)
         expr = F.when(name == ind, branch) if expr is None else expr.when(name == ind, branch)
     return expr
-
-
-def validate_indicators(names: list[str] | tuple[str, ...]) -> list[str]:
-    """Check caller-supplied indicator names for direct use as columns."""
-    if not names:
-        raise ValueError("at least one indicator is required")
-    out = []
-    for n in names:
-        cleaned = str(n).strip().lower()
-        if cleaned not in INDICATORS:
-            raise ValueError(f"unknown indicator {n!r}; expected one of {', '.join(INDICATORS)}")
-        if cleaned in out:
-            raise ValueError(f"indicator {n!r} is repeated")
-        out.append(cleaned)
-    return out

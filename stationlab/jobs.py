@@ -511,16 +511,11 @@ def reload_all_layouts(spark: SparkSession, tables_dir: str, out_dir: str | None
     return layouts.reload_all_layouts(sources.read_feed(spark, tables_dir), out)
 
 
-def incremental_feed_merge(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, files_per_commit: int = 16
-) -> DataFrame:
-    """Merge the feed, in feed order of its files, into a station-minute
-    table; each commit merges ``files_per_commit`` consecutive files and
-    records them, so a stopped merge resumes after the last commit."""
+def incremental_feed_merge(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the files of the feed that are new into a station-minute table; a
+    stopped merge takes up where it was, and merging again changes nothing."""
     out = out_dir or work_dir(spark, "merged-station-minute")
-    return layouts.incremental_feed_merge(
-        sources.read_feed(spark, tables_dir), out, "station_minute", files_per_commit
-    )
+    return layouts.incremental_feed_merge(sources.read_feed(spark, tables_dir), out, "station_minute")
 
 
 # ---------------------------------------------------------------- streams

@@ -53,8 +53,8 @@ def parse_reports(feed: DataFrame, columns: Collection[str] = PARSED_COLUMNS) ->
 
     ``station_id`` is the station text verbatim; the numeric fields become
     doubles (null for 'M', empty, null or other text); text fields keep
-    everything but 'M'.  ``columns`` are the parsed columns to return; the text
-    behind the others is not read.
+    everything but 'M'.  ``columns`` are the parsed columns to return, and
+    ``source_file`` if it is among them; the text behind the others is not read.
 
     All numeric fields are read by one expression over an array.  Written out
     field by field, they make a generated method too long for the JVM to compile,
@@ -69,11 +69,11 @@ def parse_reports(feed: DataFrame, columns: Collection[str] = PARSED_COLUMNS) ->
         *time_parts("valid"),
         F.transform(texts, decimal_or_null).alias("_numbers"),
         *[missing_text(f).alias(f) for f in TEXT_FIELDS],
+        *[c for c in ("source_file",) if c in columns],
     )
     place = {c: i for i, c in enumerate(numbers)}
-    return parsed.select(
-        *[F.col("_numbers")[place[c]].alias(c) if c in place else F.col(c) for c in PARSED_COLUMNS if c in columns]
-    )
+    wanted = [c for c in (*PARSED_COLUMNS, "source_file") if c in columns]
+    return parsed.select(*[F.col("_numbers")[place[c]].alias(c) if c in place else F.col(c) for c in wanted])
 
 
 def rejected_reports(feed: DataFrame) -> DataFrame:
@@ -118,9 +118,8 @@ def to_storage(parsed: DataFrame) -> DataFrame:
     """Project parsed observations onto the stored columns that they have:
     coordinates and the 13 indicators narrowed to 32-bit floats, 8 fields dropped."""
     narrowed = {"latitude", "longitude", *INDICATORS}
-    return parsed.select(
-        *[F.col(c).cast("float").alias(c) if c in narrowed else F.col(c) for c in STORED_COLUMNS if c in parsed.columns]
-    )
+    kept = [c for c in (*STORED_COLUMNS, "source_file") if c in parsed.columns]
+    return parsed.select(*[F.col(c).cast("float").alias(c) if c in narrowed else F.col(c) for c in kept])
 
 
 def storage_rows(feed: DataFrame, columns: Collection[str] = STORED_COLUMNS) -> DataFrame:

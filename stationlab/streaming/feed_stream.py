@@ -4,18 +4,18 @@ The feed is read with Structured Streaming from a folder of Parquet files
 (one file per download, say).  Each micro-batch goes through the same
 parsing as the batch jobs and is applied with ``foreachBatch``:
 
-* layouts: the batch's accepted lines are merged into the table with the
-  same merge as the batch loader - only the (year, month) partitions they
-  touch are rewritten and the larger ``ingest_seq`` always wins - so batch
-  boundaries and a replayed batch after a restart change nothing, and late
-  lines update old months whatever their age (no watermark drops them);
+* layouts: the batch's accepted lines are added under their batch id, which
+  replaces what a stopped attempt left, and readers take the line with the
+  largest ``ingest_seq`` per key - so batch boundaries and a replayed batch
+  change nothing, and late lines update old months whatever their age (no
+  watermark drops them);
 * quarantine: the batch's rejected lines are written under their batch
   id, replacing that batch's folder when a batch is replayed, so each
   rejected line appears once;
 * per-file counts: a stateful streaming aggregation whose state lives in
   the checkpoint, written in full after each batch (one row per file);
 * monthly statistics: after each batch, the statistics of the months it
-  touched are recomputed from the station-minute table, so a correction
+  touched are recomputed from the lines of those months, so a correction
   retracts the value it replaces.
 
 Progress is kept in the stream's checkpoint folder, so a stopped query
@@ -35,7 +35,9 @@ from stationlab.operators.ingest import (
     rejected_reports,
     storage_rows,
 )
-from stationlab.sources.layouts import PARTITIONS, merge_rows, read_layout
+from stationlab.operators.upsert import UPSERTS
+from stationlab.schema import INDICATORS, STATION_MINUTE_KEY
+from stationlab.sources.layouts import PARTITIONS, add_lines, read_lines
 
 
 def feed_stream(
@@ -71,18 +73,22 @@ def _write_quarantine(batch: DataFrame, batch_id: int, path: str) -> None:
     ).partitionBy("batch_id").parquet(path)
 
 
+def _add_batch(batch: DataFrame, batch_id: int, path: str) -> None:
+    add_lines(storage_rows(batch).withColumn("part", F.lit(str(batch_id))), path)
+
+
 def maintain_layout(stream: DataFrame, out_dir: str, layout: str) -> DataFrame:
-    """Keep ``<out_dir>/<layout>`` current from the stream; quarantine
-    rejected lines under ``<out_dir>/rejected``.  Returns the table."""
+    """Add the stream's accepted lines to ``<out_dir>/lines``; quarantine
+    rejected lines under ``<out_dir>/rejected``.  Returns the last line per
+    key of the layout."""
     spark = stream.sparkSession
-    table = f"{out_dir}/{layout}"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         _write_quarantine(batch, batch_id, f"{out_dir}/rejected")
-        merge_rows(batch.sparkSession, table, storage_rows(batch), layout)
+        _add_batch(batch, batch_id, f"{out_dir}/lines")
 
     _run(stream.writeStream.foreachBatch(apply), f"{out_dir}/_checkpoint_{layout}")
-    return read_layout(spark, table)
+    return UPSERTS[layout](read_lines(spark, f"{out_dir}/lines").drop("part"))
 
 
 def quarantine(stream: DataFrame, out_dir: str) -> DataFrame:
@@ -120,20 +126,21 @@ def file_counts(stream: DataFrame, out_dir: str) -> DataFrame:
 def monthly_stats(stream: DataFrame, out_dir: str) -> DataFrame:
     """Monthly statistics of every station and indicator, kept current.
 
-    The station-minute table is the state: after merging a batch, only the
+    The accepted lines are the state: after adding a batch, only the
     months the batch touched are recomputed and their partitions replaced.
     """
     spark = stream.sparkSession
-    table = f"{out_dir}/station_minute"
+    lines = f"{out_dir}/lines"
     stats_path = f"{out_dir}/monthly_stats"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         _write_quarantine(batch, batch_id, f"{out_dir}/rejected")
-        new_rows = storage_rows(batch).checkpoint()
-        merge_rows(s, table, new_rows, "station_minute")
-        touched = new_rows.select(*PARTITIONS).distinct()
-        current = read_layout(s, table).join(touched, list(PARTITIONS), "left_semi")
+        _add_batch(batch, batch_id, lines)
+        stored = read_lines(s, lines)
+        touched = stored.filter(F.col("part") == str(batch_id)).select(*PARTITIONS).distinct()
+        measures = stored.select("ingest_seq", *STATION_MINUTE_KEY, *INDICATORS)
+        current = UPSERTS["station_minute"](measures.join(touched, list(PARTITIONS), "left_semi"))
         # One n = 0 row per touched month keeps its partition in the output,
         # so a month whose values all became null is replaced too.
         marks = touched.select(

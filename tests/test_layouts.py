@@ -7,6 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from stationlab.operators import ingest, upsert
+from stationlab.schema import STORED_COLUMNS
 from stationlab.sources import layouts
 from stationlab.sources.feed import read_feed
 from tests.conftest import data_dir
@@ -34,15 +35,25 @@ def test_load_reload_and_pruning(spark):
     assert "PartitionFilters" in plan and "EqualTo(station_id,IHTA)" in plan
 
 
-def test_merge_resumes_and_is_idempotent(spark):
+def test_merge_shows_every_file_and_resumes(spark):
     feed = read_feed(spark, data_dir("odd"))
     out = tempfile.mkdtemp(prefix="stationlab-merge-")
-    files = [r["source_file"] for r in feed.groupBy("source_file").agg(F.min("ingest_seq").alias("s")).orderBy("s").collect()]
-    first_half = feed.filter(F.col("source_file").isin(files[: len(files) // 2]))
-    layouts.incremental_feed_merge(first_half, out, files_per_commit=40)
-    table = layouts.incremental_feed_merge(feed, out, files_per_commit=40)
-    want = upsert.upsert_station_minute(ingest.storage_rows(feed))
-    assert _seqs(table) == _seqs(want)
+    files = feed.groupBy("source_file").agg(F.min("ingest_seq").alias("first")).orderBy("first").collect()
+    half = files[: len(files) // 2]
+    early = feed.filter(F.col("source_file").isin([f["source_file"] for f in half]))
+    want_early = _seqs(upsert.upsert_station_minute(ingest.storage_rows(early)))
+    assert _seqs(layouts.incremental_feed_merge(early, out)) == want_early
+
+    # A merge that stopped after it stored the lines of one more file.
+    stopped = feed.filter(F.col("source_file") == files[len(half)]["source_file"])
+    lines = ingest.storage_rows(stopped, (*STORED_COLUMNS, "source_file"))
+    layouts.add_lines(lines.withColumnRenamed("source_file", "part"), f"{out}/lines")
+    assert _seqs(layouts.merged_table(spark, out)) == want_early
+
+    want = _seqs(upsert.upsert_station_minute(ingest.storage_rows(feed)))
+    assert _seqs(layouts.incremental_feed_merge(feed, out)) == want
+    assert _seqs(layouts.incremental_feed_merge(feed, out)) == want
     assert layouts.merged_files(spark, out).count() == len(files)
-    layouts.merge_rows(spark, f"{out}/station_minute", ingest.storage_rows(feed), "station_minute")
-    assert _seqs(layouts.read_layout(spark, f"{out}/station_minute")) == _seqs(want)
+    assert _seqs(layouts.merged_table(spark, out, through=half[-1]["first"])) == want_early
+    rejected = spark.read.parquet(f"{out}/rejected")
+    assert _seqs(rejected) == _seqs(ingest.rejected_reports(feed))
