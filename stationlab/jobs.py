@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from stationlab.operators import (
     audit,
+    bias,
     climate,
+    gap_fill,
     history,
     ingest,
     kmeans,
@@ -473,6 +475,16 @@ def wind_rose(spark: SparkSession, tables_dir: str) -> DataFrame:
     return climate.wind_rose(station_minute_rows(spark, tables_dir, ("drct", "sknt")))
 
 
+def metar_gap_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Station-minute rows with missing values filled from their METAR text."""
+    return gap_fill.fill_from_metar(station_minute_rows(spark, tables_dir, (*gap_fill.FILLED, "metar")))
+
+
+def station_bias_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places that read warmer or colder than their neighbours, month by month."""
+    return bias.station_bias(location_hour_rows(spark, tables_dir, ("tmpf",)))
+
+
 def duplicate_report_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Station-minutes reported more than once, repeats told from corrections."""
     return audit.duplicate_report_audit(stored_rows(spark, tables_dir))
