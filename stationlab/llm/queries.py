@@ -14,6 +14,7 @@ from stationlab.llm.personal_data import personal_data
 from stationlab.llm.quality import quality_scores
 from stationlab.llm.repeated_chunks import without_repeated_chunks
 from stationlab.llm.repeated_passages import without_repeated_passages
+from stationlab.llm.text_rules import judged_texts
 from stationlab.llm.token_codec import shared_vocabulary, token_digests
 from stationlab.sources.feed import read_table
 
@@ -71,3 +72,8 @@ def text_without_repeated_chunks(spark: SparkSession, tables_dir: str) -> DataFr
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where documents hold addresses and numbers of persons."""
     return personal_data(read_table(spark, tables_dir, "documents"))
+
+
+def text_rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents are unlike others of their language and source, or fail fixed rules."""
+    return judged_texts(read_table(spark, tables_dir, "documents"))
