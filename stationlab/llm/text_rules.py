@@ -43,6 +43,12 @@ CORE = 0.75
 #: Smaller groups are judged together.
 LEAST_GROUP = 50
 MOST_STEPS = 12
+#: Up to so many groups (some 100 bytes each) go to every task; more are spread
+#: over copies, so that no task gets all texts of a large group.
+MOST_SENT, COPIES = 100_000, 64
+
+#: Joins texts with a table of one row per group: (texts, groups, how).
+Join = Callable[[DataFrame, DataFrame, str], DataFrame]
 
 
 def bound(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -160,26 +166,39 @@ def estimate(texts: DataFrame, share: float) -> DataFrame:
     return whitened(texts.groupBy("group").agg(*means, *pairs))
 
 
-def with_distance(texts: DataFrame, groups: DataFrame) -> DataFrame:
+def join_for(groups: int) -> Join:
+    """How texts meet so many groups, however many texts one of them holds."""
+    if groups <= MOST_SENT:
+        return lambda texts, table, how: texts.join(F.broadcast(table), "group", how)
+
+    def spread(texts: DataFrame, table: DataFrame, how: str) -> DataFrame:
+        texts = texts.withColumn("copy", F.pmod(F.xxhash64("doc_id", *[f"x_{i}" for i in range(SIZE)]), F.lit(COPIES)))
+        copies = table.withColumn("copy", F.explode(F.expr(f"sequence(0L, {COPIES - 1}L)")))
+        return texts.join(copies, ["group", "copy"], how).drop("copy")
+
+    return spread
+
+
+def with_distance(texts: DataFrame, groups: DataFrame, join: Join) -> DataFrame:
     """texts with the squared Mahalanobis distance from the centre of their group."""
     off = [F.col(f"x_{i}") - F.col(f"m_{i}") for i in range(SIZE)]
     parts = [F.pow(reduce(add, [F.col(f"w_{i}_{j}") * off[j] for j in range(i + 1)]), 2) for i in range(SIZE)]
-    return texts.join(groups, "group").select(*[texts[c] for c in texts.columns], reduce(add, parts).alias("distance"))
+    return join(texts, groups, "inner").select(*texts.columns, reduce(add, parts).alias("distance"))
 
 
-def group_estimates(texts: DataFrame) -> DataFrame:
+def group_estimates(texts: DataFrame, join: Join) -> DataFrame:
     """The minimum covariance determinant estimate of every group, then of all near it."""
     groups = first_estimate(texts).checkpoint()
     sizes = None
     for _ in range(MOST_STEPS):
-        measured = with_distance(texts, groups)
+        measured = with_distance(texts, groups, join)
         limits = measured.groupBy("group").agg(F.percentile_approx("distance", CORE, 1000).alias("limit"))
-        core = measured.join(limits, "group").where("distance <= limit")
+        core = join(measured, limits, "inner").where("distance <= limit")
         groups = estimate(core, CORE).checkpoint()
         before, sizes = sizes, groups.select("group", F.col("log_size").alias("before"))
         if before is not None and groups.join(before, "group").where("log_size < before - 0.01").isEmpty():
             break
-    near = with_distance(texts, groups).where(F.col("distance") <= chi_square_quantile(0.975, SIZE))
+    near = with_distance(texts, groups, join).where(F.col("distance") <= chi_square_quantile(0.975, SIZE))
     return estimate(near, 0.975)
 
 
@@ -204,14 +223,15 @@ def judged_texts(docs: DataFrame, tail: float = 1e-8) -> DataFrame:
     }).checkpoint()
 
     passed = own.where("NOT base_failed")
-    large = passed.groupBy("group").count().where(F.col("count") >= LEAST_GROUP).select("group", F.lit(True).alias("large"))
-    passed = passed.join(large, "group", "left").withColumn("group", F.when(F.col("large"), F.col("group")).otherwise("")).drop("large")
+    large = passed.groupBy("group").count().where(F.col("count") >= LEAST_GROUP).select("group", F.lit(True).alias("large")).checkpoint()
+    join = join_for(large.count() + 1)
+    passed = join(passed, large, "left").withColumn("group", F.when(F.col("large"), F.col("group")).otherwise("")).drop("large")
     passed = passed.checkpoint()
-    groups = group_estimates(passed)
+    groups = group_estimates(passed, join).checkpoint()
     if passed.where("group = ''").limit(LEAST_GROUP).count() < LEAST_GROUP:
         groups = groups.where("group <> ''")
-    judged = passed.join(groups.select("group"), "group", "left_anti").withColumn("distance", F.lit(None).cast("double"))
-    judged = with_distance(passed, groups).unionByName(judged)
+    judged = join(passed, groups.select("group"), "left_anti").withColumn("distance", F.lit(None).cast("double"))
+    judged = with_distance(passed, groups, join).unionByName(judged)
     judged = judged.unionByName(own.where("base_failed").withColumn("distance", F.lit(None).cast("double")))
     near = F.coalesce(F.col("distance") <= chi_square_quantile(1 - tail, SIZE), F.lit(True))
     return judged.select(

@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import pyarrow as pa
 import pytest
 
+from stationlab.llm import text_rules
 from stationlab.llm.byte_bpe import string_buffers
 from stationlab.llm.conversation_repair import COMPLETE, FOLLOWS, answered, cheapest, repair_report, repaired_conversations
 from stationlab.llm.periodic_runs import collapse, periodic_runs, run_digests
@@ -83,7 +84,9 @@ def sentence(rng, count):
     return " ".join(rng.choice(["sun", "rain", "wind", "cloudy", "été"]) + str(rng.randrange(400)) for _ in range(count))
 
 
-def test_text_rules(spark):
+@pytest.mark.parametrize("most_sent", [0, 1000])
+def test_text_rules(spark, monkeypatch, most_sent):
+    monkeypatch.setattr(text_rules, "MOST_SENT", most_sent)
     rng = random.Random(5)
     rows = [(i, sentence(rng, rng.randrange(20, 400)), "en", "hot" if i % 3 else f"s{i % 2}") for i in range(900)]
     rows += [(900 + i, re.sub(" ", "$$$ ", sentence(rng, 100)), "en", "hot") for i in range(100)]
