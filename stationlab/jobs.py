@@ -31,6 +31,7 @@ from stationlab.sources import feed as sources
 from stationlab.sources import layouts
 from stationlab.sources.csv_lines import load_csv_lines
 from stationlab.sources.latest import MEASURES, latest_rows
+from stationlab.sources.store import is_folder
 from stationlab.streaming import feed_stream
 
 
@@ -535,7 +536,7 @@ def incremental_feed_merge(spark: SparkSession, tables_dir: str, out_dir: str |
 
 def _stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = sources.table_path(tables_dir, sources.FEED)
-    if sources.is_folder(spark, path):
+    if is_folder(spark, path):
         return feed_stream.feed_stream(spark, path)
     return feed_stream.feed_stream(spark, tables_dir, file_glob=f"{sources.FEED}.parquet")
 

@@ -10,6 +10,7 @@ the number of input splits and needs no shuffle.
 from __future__ import annotations
 
 from collections.abc import Collection
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from stationlab.functions.parsing import (
     time_parts,
 )
 from stationlab.schema import INDICATORS, NUMERIC_FIELDS, STORED_COLUMNS, TEXT_FIELDS
+from stationlab.session import checkpoint_root
 
 PARSED_COLUMNS = (
     "ingest_seq", "station_id", "year", "month", "day", "hour", "minute",
@@ -48,13 +50,8 @@ def damaged_condition() -> Column:
     return F.exists(F.array(*NUMERIC_FIELDS), is_damaged_number)
 
 
-def parse_reports(feed: DataFrame, columns: Collection[str] = PARSED_COLUMNS) -> DataFrame:
-    """Typed observations of the accepted lines; repeated lines all stay.
-
-    ``station_id`` is the station text verbatim; the numeric fields become
-    doubles (null for 'M', empty, null or other text); text fields keep
-    everything but 'M'.  ``columns`` are the parsed columns to return, and
-    ``source_file`` if it is among them; the text behind the others is not read.
+def typed_lines(feed: DataFrame, columns: Collection[str], *others: Column) -> DataFrame:
+    """The parsed columns of every line, accepted or not, and any other columns.
 
     All numeric fields are read by one expression over an array.  Written out
     field by field, they make a generated method too long for the JVM to compile,
@@ -63,17 +60,62 @@ def parse_reports(feed: DataFrame, columns: Collection[str] = PARSED_COLUMNS) ->
     numbers = [c for c in ("latitude", "longitude", *NUMERIC_FIELDS) if c in columns]
     raw = {"latitude": "lat", "longitude": "lon"}
     texts = F.array(*[F.col(raw.get(c, c)) for c in numbers]).cast("array<string>")
-    parsed = feed.filter(accepted_condition()).select(
+    parsed = feed.select(
         F.col("ingest_seq").cast("bigint").alias("ingest_seq"),
         F.col("station").alias("station_id"),
         *time_parts("valid"),
         F.transform(texts, decimal_or_null).alias("_numbers"),
         *[missing_text(f).alias(f) for f in TEXT_FIELDS],
         *[c for c in ("source_file",) if c in columns],
+        *others,
     )
     place = {c: i for i, c in enumerate(numbers)}
     wanted = [c for c in (*PARSED_COLUMNS, "source_file") if c in columns]
-    return parsed.select(*[F.col("_numbers")[place[c]].alias(c) if c in place else F.col(c) for c in wanted])
+    return parsed.select(
+        *[F.col("_numbers")[place[c]].alias(c) if c in place else F.col(c) for c in wanted], *parsed.columns[len(parsed.columns) - len(others):]
+    )
+
+
+def parse_reports(feed: DataFrame, columns: Collection[str] = PARSED_COLUMNS) -> DataFrame:
+    """Typed observations of the accepted lines; repeated lines all stay.
+
+    ``station_id`` is the station text verbatim; the numeric fields become
+    doubles (null for 'M', empty, null or other text); text fields keep
+    everything but 'M'.  ``columns`` are the parsed columns to return, and
+    ``source_file`` if it is among them; the text behind the others is not read.
+    """
+    return typed_lines(feed.filter(accepted_condition()), columns)
+
+
+@dataclass(frozen=True)
+class SortedLines:
+    """The lines of a feed, read once and told apart."""
+
+    lines: DataFrame
+
+    def stored(self) -> DataFrame:
+        """As storage_rows, with source_file."""
+        return to_storage(self.lines.filter("reason IS NULL"))
+
+    def rejected(self) -> DataFrame:
+        """As rejected_reports."""
+        return self.lines.filter("reason IS NOT NULL").select(
+            "ingest_seq", "source_file", F.col("station_id").alias("station"), "valid", "reason"
+        )
+
+    def file_counts(self) -> DataFrame:
+        """As ingest_file_counts."""
+        return count_lines(self.lines, F.col("reason").isNull(), F.col("damaged"))
+
+
+def sort_lines(feed: DataFrame) -> SortedLines:
+    """Read and match the text of the feed a single time, for rows, quarantine and counts.
+
+    The parsed lines are checkpointed, so whatever is made of them reads that copy.
+    """
+    checkpoint_root(feed.sparkSession)
+    facts = (F.col("valid"), rejection_reason().alias("reason"), damaged_condition().alias("damaged"))
+    return SortedLines(typed_lines(feed, (*STORED_COLUMNS, "source_file"), *facts).checkpoint())
 
 
 def rejected_reports(feed: DataFrame) -> DataFrame:
@@ -99,19 +141,23 @@ def field_errors(feed: DataFrame) -> DataFrame:
     )
 
 
+def count_lines(lines: DataFrame, accepted: Column, damaged: Column) -> DataFrame:
+    """Lines per file: all, accepted, rejected, and accepted ones with damaged fields."""
+    return lines.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(accepted, 1)).alias("accepted"),
+        F.count(F.when(~accepted, 1)).alias("rejected"),
+        F.count(F.when(accepted & damaged, 1)).alias("damaged"),
+    )
+
+
 def ingest_file_counts(feed: DataFrame) -> DataFrame:
     """Per downloaded file: lines read, accepted, rejected and damaged.
 
     One aggregation with map-side combine; the flags are row expressions, so
     no join with the quarantine or the error list is needed.
     """
-    accepted = accepted_condition()
-    return feed.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(accepted, 1)).alias("accepted"),
-        F.count(F.when(~accepted, 1)).alias("rejected"),
-        F.count(F.when(accepted & damaged_condition(), 1)).alias("damaged"),
-    )
+    return count_lines(feed, accepted_condition(), damaged_condition())
 
 
 def to_storage(parsed: DataFrame) -> DataFrame:

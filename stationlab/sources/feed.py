@@ -28,13 +28,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def is_folder(spark: SparkSession, path: str) -> bool:
-    """Whether a table is stored as a folder of part files, in any file system."""
-    jvm = spark._jvm
-    target = jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(target).isDirectory()
-
-
 def read_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw report feed: ingest_seq, source_file and the 31 text fields."""
     return read_table(spark, tables_dir, FEED)

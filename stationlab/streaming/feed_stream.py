@@ -4,18 +4,17 @@ The feed is read with Structured Streaming from a folder of Parquet files
 (one file per download, say).  Each micro-batch goes through the same
 parsing as the batch jobs and is applied with ``foreachBatch``:
 
-* layouts: the batch's accepted lines are added under their batch id, which
-  replaces what a stopped attempt left, and readers take the line with the
-  largest ``ingest_seq`` per key - so batch boundaries and a replayed batch
-  change nothing, and late lines update old months whatever their age (no
-  watermark drops them);
+* layouts: the batch's accepted lines join a table that holds the line with
+  the largest ``ingest_seq`` per key, and can be read after every batch - so
+  batch boundaries and a replayed batch change nothing, and late lines update
+  old months whatever their age (no watermark drops them);
 * quarantine: the batch's rejected lines are written under their batch
   id, replacing that batch's folder when a batch is replayed, so each
   rejected line appears once;
 * per-file counts: a stateful streaming aggregation whose state lives in
   the checkpoint, written in full after each batch (one row per file);
 * monthly statistics: after each batch, the statistics of the months it
-  touched are recomputed from the lines of those months, so a correction
+  touched are recomputed from the table's rows of those months, so a correction
   retracts the value it replaces.
 
 Progress is kept in the stream's checkpoint folder, so a stopped query
@@ -29,15 +28,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlab.operators.climate import all_station_monthly_stats
-from stationlab.operators.ingest import (
-    accepted_condition,
-    damaged_condition,
-    rejected_reports,
-    storage_rows,
-)
+from stationlab.operators.ingest import SortedLines, ingest_file_counts, rejected_reports, sort_lines
 from stationlab.operators.upsert import UPSERTS
 from stationlab.schema import INDICATORS, STATION_MINUTE_KEY
-from stationlab.sources.layouts import PARTITIONS, add_lines, read_lines
+from stationlab.sources.growing import PARTITIONS, GrowingTable, new_segment
 
 
 def feed_stream(
@@ -67,28 +61,32 @@ def _run(query_builder, checkpoint: str) -> None:
         raise q.exception()
 
 
-def _write_quarantine(batch: DataFrame, batch_id: int, path: str) -> None:
-    rejected_reports(batch).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
+def _write_quarantine(rejected: DataFrame, batch_id: int, path: str) -> None:
+    rejected.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
     ).partitionBy("batch_id").parquet(path)
 
 
-def _add_batch(batch: DataFrame, batch_id: int, path: str) -> None:
-    add_lines(storage_rows(batch).withColumn("part", F.lit(str(batch_id))), path)
+def _add_batch(batch: DataFrame, batch_id: int, table: GrowingTable) -> SortedLines:
+    """Add a batch to the table and its rejected lines to the quarantine beside it."""
+    lines, segment = sort_lines(batch), new_segment()
+    _write_quarantine(lines.rejected(), batch_id, f"{table.path}/rejected")
+    table.store(lines.stored().withColumn("segment", F.lit(segment)))
+    table.add(segment, [f"batch {batch_id}"])
+    return lines
 
 
-def maintain_layout(stream: DataFrame, out_dir: str, layout: str) -> DataFrame:
-    """Add the stream's accepted lines to ``<out_dir>/lines``; quarantine
-    rejected lines under ``<out_dir>/rejected``.  Returns the last line per
-    key of the layout."""
-    spark = stream.sparkSession
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        _write_quarantine(batch, batch_id, f"{out_dir}/rejected")
-        _add_batch(batch, batch_id, f"{out_dir}/lines")
+def maintain_layout(stream: DataFrame, out_dir: str, layout: str, start_from: str | None = None) -> DataFrame:
+    """Keep the table of a layout in ``out_dir`` current with the stream, and return it.
 
-    _run(stream.writeStream.foreachBatch(apply), f"{out_dir}/_checkpoint_{layout}")
-    return UPSERTS[layout](read_lines(spark, f"{out_dir}/lines").drop("part"))
+    Rejected lines go to ``<out_dir>/rejected``.  A new table may ``start_from`` a
+    folder that ``load_layout`` wrote.
+    """
+    table = GrowingTable(stream.sparkSession, out_dir, layout)
+    if start_from and not table.version:
+        table.start_from(start_from)
+    _run(stream.writeStream.foreachBatch(lambda batch, number: _add_batch(batch, number, table)), f"{out_dir}/_checkpoint_{layout}")
+    return table.read()
 
 
 def quarantine(stream: DataFrame, out_dir: str) -> DataFrame:
@@ -96,7 +94,7 @@ def quarantine(stream: DataFrame, out_dir: str) -> DataFrame:
     spark = stream.sparkSession
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        _write_quarantine(batch, batch_id, f"{out_dir}/rejected")
+        _write_quarantine(rejected_reports(batch), batch_id, f"{out_dir}/rejected")
 
     _run(stream.writeStream.foreachBatch(apply), f"{out_dir}/_checkpoint_rejected")
     try:
@@ -108,13 +106,7 @@ def quarantine(stream: DataFrame, out_dir: str) -> DataFrame:
 def file_counts(stream: DataFrame, out_dir: str) -> DataFrame:
     """Running per-file counts of lines read, accepted, rejected, damaged."""
     spark = stream.sparkSession
-    accepted = accepted_condition()
-    counts = stream.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(accepted, 1)).alias("accepted"),
-        F.count(F.when(~accepted, 1)).alias("rejected"),
-        F.count(F.when(accepted & damaged_condition(), 1)).alias("damaged"),
-    )
+    counts = ingest_file_counts(stream)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_dir}/file_counts")
@@ -126,20 +118,16 @@ def file_counts(stream: DataFrame, out_dir: str) -> DataFrame:
 def monthly_stats(stream: DataFrame, out_dir: str) -> DataFrame:
     """Monthly statistics of every station and indicator, kept current.
 
-    The accepted lines are the state: after adding a batch, only the
+    The station-minute table is the state: after adding a batch, only the
     months the batch touched are recomputed and their partitions replaced.
     """
     spark = stream.sparkSession
-    lines = f"{out_dir}/lines"
+    table = GrowingTable(spark, out_dir)
     stats_path = f"{out_dir}/monthly_stats"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        _write_quarantine(batch, batch_id, f"{out_dir}/rejected")
-        _add_batch(batch, batch_id, lines)
-        stored = read_lines(s, lines)
-        touched = stored.filter(F.col("part") == str(batch_id)).select(*PARTITIONS).distinct()
-        measures = stored.select("ingest_seq", *STATION_MINUTE_KEY, *INDICATORS)
+        touched = _add_batch(batch, batch_id, table).stored().select(*PARTITIONS).distinct()
+        measures = table.rows().select("ingest_seq", *STATION_MINUTE_KEY, *INDICATORS)
         current = UPSERTS["station_minute"](measures.join(touched, list(PARTITIONS), "left_semi"))
         # One n = 0 row per touched month keeps its partition in the output,
         # so a month whose values all became null is replaced too.

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from stationlab.operators import ingest, upsert
-from stationlab.schema import STORED_COLUMNS
 from stationlab.sources import layouts
 from stationlab.sources.feed import read_feed
+from stationlab.sources.growing import SEGMENTS_PER_LEVEL, GrowingTable
 from tests.conftest import data_dir
+from tests.rowcompare import assert_same_rows, spark_rows
 
 
 def _seqs(df):
@@ -35,25 +37,55 @@ def test_load_reload_and_pruning(spark):
     assert "PartitionFilters" in plan and "EqualTo(station_id,IHTA)" in plan
 
 
-def test_merge_shows_every_file_and_resumes(spark):
-    feed = read_feed(spark, data_dir("odd"))
-    out = tempfile.mkdtemp(prefix="stationlab-merge-")
-    files = feed.groupBy("source_file").agg(F.min("ingest_seq").alias("first")).orderBy("first").collect()
-    half = files[: len(files) // 2]
-    early = feed.filter(F.col("source_file").isin([f["source_file"] for f in half]))
-    want_early = _seqs(upsert.upsert_station_minute(ingest.storage_rows(early)))
-    assert _seqs(layouts.incremental_feed_merge(early, out)) == want_early
+class Stopped(Exception):
+    """Ends a merge between two files."""
+
 
-    # A merge that stopped after it stored the lines of one more file.
-    stopped = feed.filter(F.col("source_file") == files[len(half)]["source_file"])
-    lines = ingest.storage_rows(stopped, (*STORED_COLUMNS, "source_file"))
-    layouts.add_lines(lines.withColumnRenamed("source_file", "part"), f"{out}/lines")
-    assert _seqs(layouts.merged_table(spark, out)) == want_early
+def test_merge_keeps_finished_files_and_resumes(spark, monkeypatch, tmp_path):
+    feed, out = read_feed(spark, data_dir("odd")), str(tmp_path / "merged")
+    files = [r["source_file"] for r in feed.groupBy("source_file").agg(F.min("ingest_seq").alias("first")).orderBy("first").collect()]
+    add = GrowingTable.add
+
+    def add_some(table, segment, parts):
+        if parts == [files[37]]:
+            raise Stopped
+        add(table, segment, parts)
+
+    monkeypatch.setattr(GrowingTable, "add", add_some)
+    with pytest.raises(Stopped):
+        layouts.incremental_feed_merge(feed, out)
+    monkeypatch.undo()
+    early = feed.filter(F.col("source_file").isin(files[:37]))
+    want_early = _seqs(upsert.upsert_station_minute(ingest.storage_rows(early)))
+    stopped = GrowingTable(spark, out)
+    assert _seqs(stopped.read()) == want_early
+    assert {r["part"] for r in stopped.parts().collect()} == set(files[:37])
 
     want = _seqs(upsert.upsert_station_minute(ingest.storage_rows(feed)))
     assert _seqs(layouts.incremental_feed_merge(feed, out)) == want
     assert _seqs(layouts.incremental_feed_merge(feed, out)) == want
-    assert layouts.merged_files(spark, out).count() == len(files)
-    assert _seqs(layouts.merged_table(spark, out, through=half[-1]["first"])) == want_early
+    table = GrowingTable(spark, out)
+    assert table.parts().count() == len(files)
+    assert len(table.segments) < 2 * SEGMENTS_PER_LEVEL
+    table.compact()
+    assert len(table.segments) == 1
+    assert _seqs(GrowingTable(spark, out).read()) == _seqs(table.rows()) == want
     rejected = spark.read.parquet(f"{out}/rejected")
     assert _seqs(rejected) == _seqs(ingest.rejected_reports(feed))
+
+
+def test_merge_starts_from_a_loaded_table(spark, tmp_path):
+    feed, loaded, out = read_feed(spark, data_dir("sf0.001")), str(tmp_path / "loaded"), str(tmp_path / "merged")
+    files = [r["source_file"] for r in feed.groupBy("source_file").agg(F.min("ingest_seq").alias("first")).orderBy("first").collect()]
+    layouts.load_layout(feed.filter(F.col("source_file").isin(files[:-3])), loaded, "location_hour")
+    table = layouts.incremental_feed_merge(feed, out, "location_hour", start_from=loaded)
+    assert _seqs(table) == _seqs(upsert.upsert_location_hour(ingest.storage_rows(feed)))
+    assert len(GrowingTable(spark, out, "location_hour").segments) == 3
+
+
+def test_lines_are_read_once(spark, tmp_path):
+    feed = read_feed(spark, data_dir("odd"))
+    lines = ingest.sort_lines(feed)
+    assert_same_rows(spark_rows(lines.stored().drop("source_file")), spark_rows(ingest.storage_rows(feed)))
+    assert_same_rows(spark_rows(lines.rejected()), spark_rows(ingest.rejected_reports(feed)))
+    assert_same_rows(spark_rows(lines.file_counts()), spark_rows(ingest.ingest_file_counts(feed)))
