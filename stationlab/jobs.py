@@ -105,38 +105,37 @@ def upsert_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- history
 
 
-def _history_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _history(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The history requests, and the rows of the stations that they name."""
     requests = sources.read_table(spark, tables_dir, sources.HISTORY_REQUESTS)
-    rows = station_minute_rows(spark, tables_dir, INDICATORS, only=requests.select("station_id"))
-    return history.station_history_rows(requests, rows)
+    return requests, station_minute_rows(spark, tables_dir, INDICATORS, only=requests.select("station_id"))
 
 
 def station_history_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Capped, null-free history of each history request."""
-    return _history_rows(spark, tables_dir)
+    return history.station_history_rows(*_history(spark, tables_dir))
 
 
 def monthly_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly statistics of each history request."""
-    return history.monthly_stats(_history_rows(spark, tables_dir))
+    return history.monthly_stats(history.request_months(*_history(spark, tables_dir)))
 
 
 def seasonal_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seasonal statistics of each history request, all years pooled."""
-    return history.seasonal_stats(_history_rows(spark, tables_dir))
+    return history.seasonal_stats(history.request_months(*_history(spark, tables_dir)))
 
 
 def year_month_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """2001-2009 year by month grid of monthly means per history request."""
-    requests = sources.read_table(spark, tables_dir, sources.HISTORY_REQUESTS)
-    return history.year_month_matrix(requests, history.monthly_stats(_history_rows(spark, tables_dir)))
+    requests, rows = _history(spark, tables_dir)
+    return history.year_month_matrix(requests, history.monthly_stats(history.request_months(requests, rows)))
 
 
 def history_request_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each history request can be answered, and why not."""
-    requests = sources.read_table(spark, tables_dir, sources.HISTORY_REQUESTS)
-    sm = station_minute_rows(spark, tables_dir, INDICATORS, only=requests.select("station_id"))
-    return history.history_request_status(requests, sm, history.station_history_rows(requests, sm))
+    requests, rows = _history(spark, tables_dir)
+    return history.history_request_status(requests, history.request_months(requests, rows))
 
 
 def station_indicator_history(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,13 +1,11 @@
 """How one indicator varies at one station: capped history, monthly and
 seasonal statistics, the 2001-2009 year by month grid, request status.
 
-Every request of a request table is answered in the same job.  The cap
-("the earliest ``row_limit`` rows of the station") is computed without a
-window over a whole station, which could hold a third of the feed: rows are
-counted per station and month, a small running sum over those month counts
-finds the month where the cap falls, and only that one month per request is
-ranked row by row.  A month of one station holds at most one row per
-minute, so that ranking group is bounded.
+Every request of a request table is answered in the same job.  Statistics come
+from summaries of each station, indicator and month, made once however many
+requests ask for them.  The cap ("the earliest ``row_limit`` rows of the station")
+is a running sum over their row counts.  Only the month where it falls is read
+row by row, and a month of one station holds at most one row per minute.
 """
 
 from __future__ import annotations
@@ -49,6 +47,24 @@ def checked_history_requests(requests: DataFrame) -> DataFrame:
     )
 
 
+def months_within_limit(months: DataFrame) -> DataFrame:
+    """The months (with month_rows) that a request reads, and whether it reads them whole."""
+    before = Window.partitionBy("request_id").orderBy("year", "month").rowsBetween(Window.unboundedPreceding, -1)
+    cap = F.col("row_limit")
+    return (
+        months.withColumn("rows_before", F.coalesce(F.sum("month_rows").over(before), F.lit(0)))
+        .filter(cap.isNull() | (F.col("rows_before") < cap))
+        .withColumn("whole_month", cap.isNull() | (F.col("rows_before") + F.col("month_rows") <= cap))
+    )
+
+
+def rows_before_the_cap(rows: DataFrame) -> DataFrame:
+    """Of the months where caps fall, the rows up to them in time order."""
+    by_time = Window.partitionBy("request_id", "year", "month").orderBy("day", "hour", "minute")
+    ranked = rows.withColumn("_rank", F.row_number().over(by_time))
+    return ranked.filter(F.col("rows_before") + F.col("_rank") <= F.col("row_limit")).drop("_rank")
+
+
 def station_history_rows(requests: DataFrame, station_minute: DataFrame) -> DataFrame:
     """Per valid request, the station's earliest ``row_limit`` rows in time
     order, then without rows whose indicator is null.
@@ -60,31 +76,10 @@ def station_history_rows(requests: DataFrame, station_minute: DataFrame) -> Data
     months = station_minute.groupBy("station_id", "year", "month").agg(
         F.count(F.lit(1)).alias("month_rows")
     )
-    before = Window.partitionBy("request_id").orderBy("year", "month").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    per_month = (
-        req.join(months, "station_id")
-        .withColumn("rows_before", F.coalesce(F.sum("month_rows").over(before), F.lit(0)))
-        .filter(F.col("row_limit").isNull() | (F.col("rows_before") < F.col("row_limit")))
-        .withColumn(
-            "whole_month",
-            F.col("row_limit").isNull()
-            | (F.col("rows_before") + F.col("month_rows") <= F.col("row_limit")),
-        )
-    )
     rows = station_minute.select("station_id", *TIME_PARTS, *INDICATORS).join(
-        per_month, ["station_id", "year", "month"]
-    )
-    whole = rows.filter("whole_month")
-    by_time = Window.partitionBy("request_id", "year", "month").orderBy("day", "hour", "minute")
-    cut = (
-        rows.filter(~F.col("whole_month"))
-        .withColumn("_rank", F.row_number().over(by_time))
-        .filter(F.col("rows_before") + F.col("_rank") <= F.col("row_limit"))
-        .drop("_rank")
+        months_within_limit(req.join(months, "station_id")), ["station_id", "year", "month"]
     )
-    kept = whole.unionByName(cut)
+    kept = rows.filter("whole_month").unionByName(rows_before_the_cap(rows.filter("NOT whole_month")))
     value = indicator_value("indicator_name")
     return (
         kept.select("request_id", *TIME_PARTS, value.alias("value"))
@@ -92,17 +87,55 @@ def station_history_rows(requests: DataFrame, station_minute: DataFrame) -> Data
     )
 
 
-def monthly_stats(history_rows: DataFrame) -> DataFrame:
-    """n, mean, min, max and population deviation per request, year, month."""
-    return history_rows.groupBy("request_id", "year", "month").agg(*_stats(F.col("value")))
+def month_summaries(requests: DataFrame, station_minute: DataFrame) -> DataFrame:
+    """Row count and statistics per month of every station and indicator asked for."""
+    asked = requests.groupBy("station_id").agg(F.collect_set("indicator_name").alias("asked"))
+    rows = station_minute.join(asked, "station_id").withColumn("indicator_name", F.explode("asked"))
+    return (
+        rows.select("station_id", "indicator_name", "year", "month", indicator_value("indicator_name").alias("value"))
+        .groupBy("station_id", "indicator_name", "year", "month")
+        .agg(F.count(F.lit(1)).alias("month_rows"), *_stats(F.col("value")))
+    )
+
+
+def request_months(requests: DataFrame, station_minute: DataFrame) -> DataFrame:
+    """n, mean, min, max and population deviation of every month that a valid request reads.
 
+    Months whose rows all lack the indicator have n = 0.
+    """
+    req = checked_history_requests(requests).filter("is_valid").drop("is_valid")
+    months = months_within_limit(req.join(month_summaries(req, station_minute), ["station_id", "indicator_name"]))
+    columns = ("request_id", "year", "month", "n", "mean", "min", "max", "std")
+    cut = months.filter("NOT whole_month").select(*req.columns, "year", "month", "rows_before")
+    rows = station_minute.select("station_id", *TIME_PARTS, *INDICATORS).join(cut, ["station_id", "year", "month"])
+    capped = (
+        rows_before_the_cap(rows).withColumn("value", indicator_value("indicator_name"))
+        .groupBy("request_id", "year", "month").agg(*_stats(F.col("value")))
+    )
+    return months.filter("whole_month").select(*columns).unionByName(capped.select(*columns))
 
-def seasonal_stats(history_rows: DataFrame) -> DataFrame:
-    """The same per season, pooling raw values of all years."""
-    return (
-        history_rows.withColumn("season", season_of_month("month"))
-        .groupBy("request_id", "season")
-        .agg(*_stats(F.col("value")))
+
+def monthly_stats(months: DataFrame) -> DataFrame:
+    """Those of request_months that have values."""
+    return months.filter("n > 0")
+
+
+def seasonal_stats(months: DataFrame) -> DataFrame:
+    """request_months put together by season, as if all their values were pooled.
+
+    A season joins a few months a year.  Each adds its spread and the distance of
+    its mean from that of the months before, so that close values keep their digits.
+    """
+    pooled = F.expr("""aggregate(parts, struct(0D AS n, 0D AS mean, 0D AS squares), (a, x) -> struct(
+        a.n + x.n AS n,
+        a.mean + (x.mean - a.mean) * (x.n / (a.n + x.n)) AS mean,
+        a.squares + x.n * x.std * x.std + (x.mean - a.mean) * (x.mean - a.mean) * a.n * (x.n / (a.n + x.n)) AS squares))""")
+    seasons = monthly_stats(months).groupBy("request_id", season_of_month("month").alias("season")).agg(
+        F.sum("n").alias("n"), F.min("min").alias("min"), F.max("max").alias("max"),
+        F.collect_list(F.struct(F.col("n").cast("double").alias("n"), "mean", "std")).alias("parts"),
+    )
+    return seasons.withColumn("pooled", pooled).select(
+        "request_id", "season", "n", "pooled.mean", "min", "max", F.sqrt(F.col("pooled.squares") / F.col("n")).alias("std")
     )
 
 
@@ -130,23 +163,21 @@ def year_month_matrix(
     )
 
 
-def history_request_status(
-    requests: DataFrame, station_minute: DataFrame, history_rows: DataFrame
-) -> DataFrame:
+def history_request_status(requests: DataFrame, months: DataFrame) -> DataFrame:
     """One row per request: matched indicator, status and history row count.
 
     status is the first of 'bad_indicator', 'bad_limit', 'no_station',
-    'no_values' that applies, else 'ok'.
+    'no_values' that applies, else 'ok'.  A valid request without any month in
+    request_months asks for an unknown station.
     """
-    stations = station_minute.select("station_id").distinct().withColumn("_known", F.lit(True))
-    counts = history_rows.groupBy("request_id").agg(F.count(F.lit(1)).alias("rows"))
-    checked = checked_history_requests(requests)
-    joined = checked.join(stations, "station_id", "left").join(counts, "request_id", "left")
+    counts = months.groupBy("request_id").agg(F.sum("n").alias("rows"))
+    joined = checked_history_requests(requests).join(counts, "request_id", "left")
+    known = F.col("rows").isNotNull()
     rows = F.coalesce(F.col("rows"), F.lit(0)).cast("bigint")
     status = (
         F.when(F.col("indicator_name").isNull(), F.lit("bad_indicator"))
         .when(F.col("row_limit") < 1, F.lit("bad_limit"))
-        .when(F.col("_known").isNull(), F.lit("no_station"))
+        .when(~known, F.lit("no_station"))
         .when(rows == 0, F.lit("no_values"))
         .otherwise(F.lit("ok"))
     )

@@ -31,13 +31,13 @@ class StationHistory:
 
 def answer(requests: DataFrame, station_minute: DataFrame) -> StationHistory:
     """All outputs of the history question as DataFrames (nothing written)."""
-    rows = history.station_history_rows(requests, station_minute).checkpoint()
-    monthly = history.monthly_stats(rows).checkpoint()
+    months = history.request_months(requests, station_minute).checkpoint()
+    monthly = history.monthly_stats(months)
     return StationHistory(
         monthly,
-        history.seasonal_stats(rows),
+        history.seasonal_stats(months),
         history.year_month_matrix(requests, monthly),
-        history.history_request_status(requests, station_minute, rows),
+        history.history_request_status(requests, months),
         None,
     )
 
