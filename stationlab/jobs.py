@@ -350,13 +350,12 @@ def station_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def empirical_variogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Binned empirical semivariogram of each snapshot."""
-    return kriging.empirical_variogram(kriging.station_pairs(_map_inputs(spark, tables_dir)[1]))
+    return kriging.empirical_variogram(_map_inputs(spark, tables_dir)[1])
 
 
 def variogram_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fitted Gaussian variogram of each snapshot."""
-    pairs = kriging.station_pairs(_map_inputs(spark, tables_dir)[1])
-    return kriging.variogram_fit(kriging.empirical_variogram(pairs))
+    return kriging.variogram_fit(kriging.empirical_variogram(_map_inputs(spark, tables_dir)[1]))
 
 
 def kriging_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -407,7 +406,7 @@ def kriging_local_neighbourhood(spark: SparkSession, tables_dir: str) -> DataFra
     """Approximate kriging from each cell's 16 nearest snapshot points."""
     requests, points = _map_inputs(spark, tables_dir)
     points = points.checkpoint()
-    fitted = kriging.variogram_fit(kriging.empirical_variogram(kriging.station_pairs(points)))
+    fitted = kriging.variogram_fit(kriging.empirical_variogram(points))
     models = kriging.map_models(requests, points, fitted)
     return kriging.krige_local(models, points, requests)
 

@@ -8,7 +8,7 @@ variogram (nugget, partial sill, range).  The work per request:
   equi-join on (hour, 1-degree tile) - a request is expanded to the tiles
   its area covers - so no request scans the rows of other places;
 * the empirical semivariogram over all point pairs, in 20 distance bins,
-  and a least-squares Gaussian fit, all as DataFrame aggregations;
+  from blocks of points, and a least-squares Gaussian fit by aggregation;
 * the grid: 0.1 degree cells, half-open at the upper edges;
 * the kriging solve.  It is the one step Spark's built-ins cannot express:
   each request's points (a bounded set: the stations of one area at one
@@ -24,6 +24,7 @@ since a Gaussian model without nugget is numerically singular.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,6 +35,7 @@ from pyspark.sql import functions as F
 from stationlab.functions.geometry import mercator_x, mercator_y, planar_distance
 from stationlab.functions.indicators import indicator_value, match_indicator
 from stationlab.schema import INDICATORS
+from stationlab.session import checkpoint_root
 
 LAGS = 20
 STEP = 0.1
@@ -41,6 +43,8 @@ ZERO_DISTANCE = 1e-10
 NUGGET_FLOOR = 0.01
 RANGE_CANDIDATES = 64
 TILE_CELLS = 2048
+BLOCK_POINTS = 1024
+CELL_POINTS = 1 << 18
 HOUR = ("year", "month", "day", "hour")
 
 GRID_SCHEMA = (
@@ -125,17 +129,63 @@ def station_pairs(points: DataFrame) -> DataFrame:
     )
 
 
-def empirical_variogram(pairs: DataFrame, lags: int = LAGS) -> DataFrame:
-    """Mean distance and semivariance in ``lags`` equal bins of [min h, max h]."""
-    bounds = pairs.groupBy("request_id").agg(F.min("h").alias("_lo"), F.max("h").alias("_hi"))
-    width = (F.col("_hi") - F.col("_lo")) / lags
-    raw = F.floor((F.col("h") - F.col("_lo")) / width).cast("int")
-    bin_ = F.when(F.col("_hi") == F.col("_lo"), F.lit(0)).otherwise(F.least(raw, F.lit(lags - 1)))
-    return (
-        pairs.join(bounds, "request_id")
-        .withColumn("bin", bin_)
-        .groupBy("request_id", "bin")
-        .agg(F.avg("h").alias("lag"), F.avg("semivariance").alias("gamma"), F.count(F.lit(1)).alias("pairs"))
+def point_blocks(points: DataFrame, size: int = BLOCK_POINTS) -> DataFrame:
+    """Every two blocks of about ``size`` points of a request, a block with itself included.
+
+    A snapshot of n points makes n / size blocks, and a row holds two of them, so
+    all pairs of points meet without being written out.
+    """
+    counts = points.groupBy("request_id").agg(F.ceil(F.count(F.lit(1)) / size).cast("int").alias("blocks"))
+    dealt = points.join(counts, "request_id").withColumn("block", F.pmod(F.xxhash64("latitude", "longitude"), F.col("blocks")).cast("int"))
+    place = F.struct("latitude", "longitude", "value")
+    blocks = dealt.groupBy("request_id", "blocks", "block").agg(F.collect_list(place).alias("members"))
+    met = blocks.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumn("leads", F.col("block") <= F.col("other"))
+    return met.groupBy("request_id", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b")).agg(
+        F.first(F.when(F.col("leads"), F.col("members")), ignorenulls=True).alias("left"),
+        F.first(F.when(~F.col("leads"), F.col("members")), ignorenulls=True).alias("right"),
+    )
+
+
+def _block_pairs(row) -> tuple[np.ndarray, np.ndarray]:
+    """Distance and semivariance of all pairs of a row of point_blocks."""
+    left = np.array([tuple(p.values()) for p in row.left]).reshape(-1, 3)
+    right = left if row.a == row.b else np.array([tuple(p.values()) for p in (() if row.right is None else row.right)]).reshape(-1, 3)
+    first, second = np.triu_indices(len(left), 1) if row.a == row.b else np.indices((len(left), len(right))).reshape(2, -1)
+    apart = left[first] - right[second]
+    return np.sqrt(np.square(apart[:, 0]) + np.square(apart[:, 1])), np.square(apart[:, 2]) / 2
+
+
+def _block_bounds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        found = [(row.request_id, h.min(), h.max()) for row in pdf.itertuples() if len(h := _block_pairs(row)[0])]
+        yield pd.DataFrame(found, columns=["request_id", "lo", "hi"])
+
+
+def empirical_variogram(points: DataFrame, lags: int = LAGS, size: int = BLOCK_POINTS) -> DataFrame:
+    """Mean distance and semivariance of all pairs, in ``lags`` equal bins of their distances.
+
+    Blocks of points are compared with NumPy, first for the least and largest
+    distance, then for sums per bin; only those sums are shuffled.
+    """
+
+    def bin_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            found = []
+            for row in pdf.itertuples():
+                h, gamma = _block_pairs(row)
+                width = (row.hi - row.lo) / lags
+                bins = np.minimum(np.floor((h - row.lo) / width) if width else np.zeros(len(h)), lags - 1).astype(int)
+                count, far, half = (np.bincount(bins, weights, lags) for weights in (None, h, gamma))
+                found += [(row.request_id, i, far[i], half[i], int(count[i])) for i in np.flatnonzero(count)]
+            yield pd.DataFrame(found, columns=["request_id", "bin", "far", "half", "pairs"])
+
+    blocks = point_blocks(points, size)
+    bounds = blocks.mapInPandas(_block_bounds, "request_id long, lo double, hi double")
+    bounds = bounds.groupBy("request_id").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+    sums = blocks.join(bounds, "request_id").mapInPandas(bin_sums, "request_id long, bin int, far double, half double, pairs long")
+    pairs = F.sum("pairs")
+    return sums.groupBy("request_id", "bin").agg(
+        (F.sum("far") / pairs).alias("lag"), (F.sum("half") / pairs).alias("gamma"), pairs.alias("pairs")
     )
 
 
@@ -234,13 +284,33 @@ def grid_shape(requests: DataFrame) -> DataFrame:
     )
 
 
-def kriging_grid(requests: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """rows dealt over all tasks, a few each, however few bytes they are."""
+    return rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism * 4, 1), *keys)
+
+
+def grid_tiles(requests: DataFrame, tile_cells: int) -> DataFrame:
+    """Each request's grid as ranges of cells, from cell_lo up to cell_hi."""
+    total = F.col("ny") * F.col("nx")
+    tiles = grid_shape(requests).filter((F.col("ny") > 0) & (F.col("nx") > 0)).select(
+        "*", F.explode(F.sequence(F.lit(0), F.floor((total - 1) / tile_cells).cast("int"))).alias("tile")
+    )
+    return tiles.select(
+        "request_id", "lat_min", "lon_min", "nx",
+        (F.col("tile") * tile_cells).alias("cell_lo"), F.least((F.col("tile") + 1) * tile_cells, total).alias("cell_hi"),
+    )
+
+
+def kriging_grid(requests: DataFrame, tile_cells: int = 1 << 16) -> DataFrame:
     """One row per request and cell: cell_id = i nx + j at (lat_min + 0.1 i,
-    lon_min + 0.1 j), half-open at the upper edges."""
-    g = grid_shape(requests).filter((F.col("ny") > 0) & (F.col("nx") > 0))
-    cells = g.select(
+    lon_min + 0.1 j), half-open at the upper edges.
+
+    Ranges of cells go to their tasks before the cells exist, so one large
+    request is worked on by many.
+    """
+    cells = spread(grid_tiles(requests, tile_cells), "request_id", "cell_lo").select(
         "request_id", "lat_min", "lon_min", "nx",
-        F.explode(F.sequence(F.lit(0), F.col("ny") * F.col("nx") - 1)).alias("cell_id"),
+        F.explode(F.sequence(F.col("cell_lo"), F.col("cell_hi") - 1)).alias("cell_id"),
     )
     i = F.floor(F.col("cell_id") / F.col("nx"))
     j = F.col("cell_id") % F.col("nx")
@@ -270,16 +340,23 @@ def gaussian_gamma(h: np.ndarray, c0: float, c: float, a: float) -> np.ndarray:
     return np.where(h < ZERO_DISTANCE, 0.0, g)
 
 
+def kriging_system(lat: np.ndarray, lon: np.ndarray, c0: float, c: float, a: float) -> np.ndarray:
+    """Semivariances between all points, bordered by the condition that weights add up to 1."""
+    n = len(lat)
+    system = np.ones((n + 1, n + 1))
+    apart = np.sqrt(np.square(lat[:, None] - lat[None, :]) + np.square(lon[:, None] - lon[None, :]))
+    system[:n, :n] = gaussian_gamma(apart, c0, c, a)
+    system[n, n] = 0.0
+    return system
+
+
 def krige(
     plat: np.ndarray, plon: np.ndarray, z: np.ndarray,
     tlat: np.ndarray, tlon: np.ndarray, c0: float, c: float, a: float,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Ordinary kriging estimates and variances at many targets at once."""
     n = len(z)
-    dp = np.sqrt(np.square(plat[:, None] - plat[None, :]) + np.square(plon[:, None] - plon[None, :]))
-    lhs = np.ones((n + 1, n + 1))
-    lhs[:n, :n] = gaussian_gamma(dp, c0, c, a)
-    lhs[n, n] = 0.0
+    lhs = kriging_system(plat, plon, c0, c, a)
     dt = np.sqrt(np.square(plat[:, None] - tlat[None, :]) + np.square(plon[:, None] - tlon[None, :]))
     g0 = gaussian_gamma(dt, c0, c, a)
     rhs = np.vstack([g0, np.ones((1, len(tlat)))])
@@ -339,21 +416,8 @@ def krige_grid(models: DataFrame, points: DataFrame, requests: DataFrame, tile_c
     split into tiles of ``tile_cells`` cells; a tile row carries the
     request's points, and tiles are spread over the cluster before solving.
     """
-    shape = grid_shape(requests).filter((F.col("ny") > 0) & (F.col("nx") > 0))
-    total = F.col("ny") * F.col("nx")
-    tiles = (
-        models.join(shape, "request_id")
-        .join(point_sets(points), "request_id")
-        .select("*", F.explode(F.sequence(F.lit(0), F.floor((total - 1) / tile_cells).cast("int"))).alias("tile"))
-        .select(
-            "request_id", "lat_min", "lon_min", "nx", "plat", "plon", "pz", "c0", "c", "a", "constant",
-            (F.col("tile") * tile_cells).alias("cell_lo"),
-            F.least((F.col("tile") + 1) * tile_cells, total).alias("cell_hi"),
-        )
-    )
-    spark = requests.sparkSession
-    parts = max(spark.sparkContext.defaultParallelism * 4, 1)
-    return tiles.repartition(parts, "request_id", "cell_lo").mapInPandas(_solve_tiles, GRID_SCHEMA)
+    tiles = grid_tiles(requests, tile_cells).join(models, "request_id").join(point_sets(points), "request_id")
+    return spread(tiles, "request_id", "cell_lo").mapInPandas(_solve_tiles, GRID_SCHEMA)
 
 
 def given_models(requests: DataFrame) -> DataFrame:
@@ -425,21 +489,32 @@ CV_SCHEMA = (
 )
 
 
+def left_out(lat: np.ndarray, lon: np.ndarray, z: np.ndarray, c0: float, c: float, a: float) -> tuple[np.ndarray, np.ndarray]:
+    """Estimate and variance at every point from all others.
+
+    Leaving a point out strikes a row and a column from the kriging system.  What
+    the rest gives follows from the inverse of the whole: with Q that inverse, the
+    error at k is -(Q z)_k / Q_kk and the variance -1 / Q_kk.  Only a singular
+    system is solved point by point.
+    """
+    n = len(z)
+    whole = kriging_system(lat, lon, c0, c, a)
+    if np.linalg.cond(whole) < 1e12:
+        inverse = np.linalg.inv(whole)[:n, :n]
+        own = np.diag(inverse)
+        return z - inverse @ z / own, np.maximum(0.0, -1.0 / own)
+    others = ~np.eye(n, dtype=bool)
+    found = [krige(lat[o], lon[o], z[o], lat[k:k + 1], lon[k:k + 1], c0, c, a) for k, o in enumerate(others)]
+    return np.array([e[0] for e, _ in found]), np.array([v[0] for _, v in found])
+
+
 def _leave_one_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         for r in pdf.itertuples(index=False):
-            lat = np.asarray(r.plat, dtype=np.float64)
-            lon = np.asarray(r.plon, dtype=np.float64)
-            z = np.asarray(r.pz, dtype=np.float64)
-            n = len(z)
-            est = np.empty(n)
-            var = np.empty(n)
-            for k in range(n):
-                keep = np.arange(n) != k
-                e, v = krige(lat[keep], lon[keep], z[keep], lat[k:k + 1], lon[k:k + 1], r.c0, r.c, r.a)
-                est[k], var[k] = e[0], v[0]
+            lat, lon, z = (np.asarray(c, dtype=np.float64) for c in (r.plat, r.plon, r.pz))
+            est, var = left_out(lat, lon, z, r.c0, r.c, r.a)
             yield pd.DataFrame({
-                "request_id": np.full(n, r.request_id, dtype=np.int64),
+                "request_id": np.full(len(z), r.request_id, dtype=np.int64),
                 "latitude": lat, "longitude": lon, "value": z,
                 "estimate": est, "error": est - z, "variance": var,
             })
@@ -448,9 +523,7 @@ def _leave_one_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def cross_validation(requests: DataFrame, points: DataFrame) -> DataFrame:
     """Leave-one-out kriging of every point of requests with a supplied model."""
     sets = point_sets(points).filter(F.size("pz") >= 2)
-    rows = given_models(requests).join(sets, "request_id")
-    parts = max(requests.sparkSession.sparkContext.defaultParallelism * 4, 1)
-    return rows.repartition(parts, "request_id").mapInPandas(_leave_one_out, CV_SCHEMA)
+    return spread(given_models(requests).join(sets, "request_id"), "request_id").mapInPandas(_leave_one_out, CV_SCHEMA)
 
 
 # ------------------------------------------------------------ local neighbourhood
@@ -460,55 +533,105 @@ LOCAL_SCHEMA = GRID_SCHEMA + ", neighbours int"
 NEIGHBOURS = 16
 
 
-def _local_tiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        for r in pdf.itertuples(index=False):
-            cells = np.arange(r.cell_lo, r.cell_hi, dtype=np.int64)
-            tlat = r.lat_min + STEP * (cells // r.nx).astype(np.float64)
-            tlon = r.lon_min + STEP * (cells % r.nx).astype(np.float64)
-            plat = np.asarray(r.plat, dtype=np.float64)
-            plon = np.asarray(r.plon, dtype=np.float64)
-            z = np.asarray(r.pz, dtype=np.float64)
-            m = min(int(r.neighbours), len(z))
-            d = np.sqrt(np.square(plat[None, :] - tlat[:, None]) + np.square(plon[None, :] - tlon[:, None]))
-            idx = np.argsort(d, axis=1, kind="stable")[:, :m]
-            est = np.empty(len(cells))
-            var = np.empty(len(cells))
-            if r.constant:
-                est[:] = z[0]
-                var[:] = np.nan
-            else:
-                for q in range(len(cells)):
-                    k = idx[q]
-                    e, v = krige(plat[k], plon[k], z[k], tlat[q:q + 1], tlon[q:q + 1], r.c0, r.c, r.a)
-                    est[q], var[q] = e[0], v[0]
-            yield pd.DataFrame({
-                "request_id": np.full(len(cells), r.request_id, dtype=np.int64),
-                "cell_id": cells.astype(np.int32), "cell_lat": tlat, "cell_lon": tlon,
-                "estimate": est, "variance": var,
-                "neighbours": np.full(len(cells), m, dtype=np.int32),
-            })
-
+def square_tiles(requests: DataFrame, points: DataFrame, neighbours: int) -> tuple[DataFrame, DataFrame]:
+    """Each grid in square tiles, and the points by the tile that they lie in.
 
-def krige_local(models: DataFrame, points: DataFrame, requests: DataFrame,
-                neighbours: int = NEIGHBOURS, tile_cells: int = 512) -> DataFrame:
-    """Approximate kriging: each cell uses only its ``neighbours`` nearest
-    points, so the solve per cell stays small however dense the snapshot."""
-    shape = grid_shape(requests).filter((F.col("ny") > 0) & (F.col("nx") > 0))
-    total = F.col("ny") * F.col("nx")
-    tiles = (
-        models.join(shape, "request_id")
-        .join(point_sets(points), "request_id")
-        .select("*", F.explode(F.sequence(F.lit(0), F.floor((total - 1) / tile_cells).cast("int"))).alias("tile"))
-        .select(
-            "request_id", "lat_min", "lon_min", "nx", "plat", "plon", "pz", "c0", "c", "a", "constant",
-            F.lit(neighbours).alias("neighbours"),
-            (F.col("tile") * tile_cells).alias("cell_lo"),
-            F.least((F.col("tile") + 1) * tile_cells, total).alias("cell_hi"),
-        )
+    A tile spans as many cells as make it hold a quarter of the neighbours on
+    average, so tiles are small where a snapshot is dense.
+    """
+    counts = points.groupBy("request_id").agg(F.count(F.lit(1)).alias("points"))
+    side = F.ceil(F.sqrt(F.col("ny") * F.col("nx") * neighbours / 4 / F.col("points"))).cast("int")
+    shape = grid_shape(requests).filter("ny > 0 AND nx > 0").join(counts, "request_id").withColumn("side", side)
+    last = lambda size: F.floor((F.col(size) - 1) / F.col("side")).cast("int")
+    tiles = shape.withColumn("ti", F.explode(F.sequence(F.lit(0), last("ny")))).withColumn("tj", F.explode(F.sequence(F.lit(0), last("nx"))))
+    at = lambda axis, low: F.floor((F.col(axis) - F.col(low)) / (STEP * F.col("side"))).cast("int")
+    placed = points.join(shape, "request_id").select(
+        "request_id", at("latitude", "lat_min").alias("pi"), at("longitude", "lon_min").alias("pj"),
+        F.struct("latitude", "longitude", "value").alias("point"),
     )
-    parts = max(requests.sparkSession.sparkContext.defaultParallelism * 4, 1)
-    return tiles.repartition(parts, "request_id", "cell_lo").mapInPandas(_local_tiles, LOCAL_SCHEMA)
+    return tiles, placed
+
+
+def tiles_around(tiles: DataFrame, reach: str) -> DataFrame:
+    """tiles with every place (pi, pj) up to reach tiles away."""
+    around = lambda axis: F.explode(F.sequence(F.col(axis) - F.col(reach), F.col(axis) + F.col(reach)))
+    return tiles.withColumn("pi", around("ti")).withColumn("pj", around("tj"))
+
+
+def with_margin(tiles: DataFrame, placed: DataFrame, neighbours: int) -> DataFrame:
+    """tiles with the margin, in tiles, that surely holds the nearest neighbours of each cell.
+
+    A square of v tiles around a tile that holds enough points has them within
+    sqrt(2) (v + 1) tiles of every cell, and no nearer one lies beyond.  Squares
+    widen until they hold enough, or all there are.
+    """
+    held = placed.groupBy("request_id", "pi", "pj").agg(F.count(F.lit(1)).alias("held")).checkpoint()
+    # Points on the upper edge of the area may lie one tile beyond the grid.
+    waiting, done, width = tiles.withColumn("span", F.floor(F.greatest("ny", "nx") / F.col("side")).cast("int") + 1), None, 1
+    while not waiting.isEmpty():
+        near = tiles_around(waiting.withColumn("v", F.lit(width)), "v").join(held, ["request_id", "pi", "pj"])
+        full = near.groupBy("request_id", "ti", "tj").agg(F.sum("held").alias("near")).filter(F.col("near") >= neighbours)
+        found = waiting.join(full, ["request_id", "ti", "tj"], "left")
+        enough = F.col("near").isNotNull()
+        margin = F.when(enough, F.least(F.lit(math.ceil(math.sqrt(2) * (width + 1))), F.col("span"))).when(F.col("span") <= width, F.col("span"))
+        found = found.withColumn("margin", margin).drop("near").checkpoint()
+        ready = found.filter("margin IS NOT NULL")
+        done = ready if done is None else done.unionByName(ready)
+        waiting, width = found.filter("margin IS NULL").drop("margin"), 2 * width
+    return done if done is not None else waiting.withColumn("margin", F.lit(0))
+
+
+def krige_each(points: np.ndarray, near: np.ndarray, tlat: np.ndarray, tlon: np.ndarray, c0: float, c: float, a: float) -> tuple[np.ndarray, np.ndarray]:
+    """Estimate and variance of every target from its own points (rows of near), all systems solved together."""
+    count = near.shape[1]
+    lat, lon, z = (points[near, k] for k in range(3))
+    lhs = np.ones((len(near), count + 1, count + 1))
+    lhs[:, :count, :count] = gaussian_gamma(np.hypot(lat[:, :, None] - lat[:, None], lon[:, :, None] - lon[:, None]), c0, c, a)
+    lhs[:, count, count] = 0.0
+    rhs = np.ones((len(near), count + 1, 1))
+    rhs[:, :count, 0] = gaussian_gamma(np.hypot(lat - tlat[:, None], lon - tlon[:, None]), c0, c, a)
+    try:
+        found = np.linalg.solve(lhs, rhs)[..., 0]
+    except np.linalg.LinAlgError:
+        found = (np.linalg.pinv(lhs) @ rhs)[..., 0]
+    return (found[:, :count] * z).sum(axis=1), np.maximum(0.0, (found * rhs[..., 0]).sum(axis=1))
+
+
+def krige_local(models: DataFrame, points: DataFrame, requests: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
+    """Approximate kriging: each cell uses only its nearest points.
+
+    A tile of cells meets the points of the tiles around it, out to a margin that
+    holds the nearest ones for certain.  So a task sees a small part of a dense
+    snapshot.  Points that are equally far count in the order of their location.
+    """
+    checkpoint_root(requests.sparkSession)
+    tiles, placed = square_tiles(requests.join(models, "request_id", "left_semi"), points, neighbours)
+    placed = placed.checkpoint()
+    tiles = with_margin(tiles.checkpoint(), placed, neighbours)
+    keys = ["request_id", "ti", "tj"]
+    near = tiles_around(tiles.select(*keys, "margin"), "margin").join(placed, ["request_id", "pi", "pj"])
+    near = near.groupBy(*keys).agg(F.sort_array(F.collect_list("point")).alias("near"))
+    rows = tiles.join(near, keys).join(models, "request_id")
+
+    def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for r in pdf.itertuples(index=False):
+                i, j = (at.ravel() for at in np.mgrid[r.ti * r.side:min((r.ti + 1) * r.side, r.ny), r.tj * r.side:min((r.tj + 1) * r.side, r.nx)])
+                own = np.array([tuple(p.values()) for p in r.near])
+                tlat, tlon, count = r.lat_min + STEP * i, r.lon_min + STEP * j, min(neighbours, len(own))
+                for part in np.array_split(np.arange(len(i)), len(i) * len(own) // CELL_POINTS + 1):
+                    apart = np.hypot(own[:, 0] - tlat[part, None], own[:, 1] - tlon[part, None])
+                    nearest = np.argsort(apart, axis=1, kind="stable")[:, :count]
+                    if r.constant:
+                        found = np.full(len(part), own[0, 2]), np.full(len(part), np.nan)
+                    else:
+                        found = krige_each(own, nearest, tlat[part], tlon[part], r.c0, r.c, r.a)
+                    yield pd.DataFrame({
+                        "request_id": r.request_id, "cell_id": (i * r.nx + j)[part].astype(np.int32), "cell_lat": tlat[part],
+                        "cell_lon": tlon[part], "estimate": found[0], "variance": found[1], "neighbours": np.int32(count),
+                    })
+
+    return spread(rows, *keys).mapInPandas(solve, LOCAL_SCHEMA)
 
 
 # ------------------------------------------------------------ extents

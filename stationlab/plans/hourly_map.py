@@ -29,8 +29,7 @@ class HourlyMaps:
 def raster(requests: DataFrame, location_hour: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(raster with bands, snapshot points) of every request with points."""
     points = kriging.snapshot_points(requests, location_hour).checkpoint()
-    pairs = kriging.station_pairs(points)
-    fitted = kriging.variogram_fit(kriging.empirical_variogram(pairs))
+    fitted = kriging.variogram_fit(kriging.empirical_variogram(points))
     models = kriging.map_models(requests, points, fitted)
     cells = kriging.krige_grid(models, points, requests)
     banded = kriging.contour_bands(cells, kriging.snapshot_extent(points))
