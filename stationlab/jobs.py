@@ -241,12 +241,11 @@ def kmeans_k_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cost of training each run with its first j seeds, j = 1..k."""
     r = _RegimeInputs(spark, tables_dir)
     js = r.valid.select("run_id", F.explode(F.sequence(F.lit(1), F.col("k"))).alias("j"))
-    points = r.training.join(js, "run_id").checkpoint()
     seeds = r.seed_centres.join(js, "run_id").filter(F.col("cluster_id") < F.col("j"))
-    centres, _ = kmeans.train(points, seeds, ["run_id", "j"])
+    blocks = kmeans.point_blocks(r.training, ["run_id"]).checkpoint()
+    centres = kmeans.train_blocks(blocks, seeds, ["run_id", "j"])[0].checkpoint()
     passes = centres.groupBy("run_id", "j").agg(F.max("passes").alias("passes"))
-    cost = kmeans.nearest_cost(points, centres, ["run_id", "j"])
-    return passes.join(cost, ["run_id", "j"]).select(
+    return passes.join(kmeans.block_costs(blocks, centres, ["run_id", "j"]), ["run_id", "j"]).select(
         "run_id", F.col("j").cast("int").alias("j"), "passes", "cost"
     )
 

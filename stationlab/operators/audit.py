@@ -3,6 +3,9 @@ stations, minute collisions, station coverage and repeated reports."""
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -85,18 +88,23 @@ def station_coverage(station_minute: DataFrame) -> DataFrame:
 
 
 def duplicate_report_audit(stored: DataFrame) -> DataFrame:
-    """Station-minutes reported more than once: exact repeats or corrections."""
+    """Station-minutes reported more than once: exact repeats or corrections.
+
+    A first pass over keys and feed positions finds those few; only their lines are
+    read in full and shuffled.
+    """
     others = [c for c in STORED_COLUMNS if c != "ingest_seq" and c not in STATION_MINUTE_KEY]
     content = F.struct(*others)
-    g = stored.groupBy(*STATION_MINUTE_KEY).agg(
-        F.count(F.lit(1)).alias("lines"),
+    repeated = stored.groupBy(*STATION_MINUTE_KEY).agg(
+        F.count(F.lit(1)).alias("lines"), F.min("ingest_seq").alias("first_seq"), F.max("ingest_seq").alias("last_seq"),
+    ).filter("lines >= 2").select(*[F.col(c).alias(f"_{c}") for c in STATION_MINUTE_KEY], "lines", "first_seq", "last_seq")
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in STATION_MINUTE_KEY])
+    g = stored.join(repeated, same).groupBy(*STATION_MINUTE_KEY, "lines", "first_seq", "last_seq").agg(
         F.countDistinct(content).alias("variants"),
-        F.min("ingest_seq").alias("first_seq"),
-        F.max("ingest_seq").alias("last_seq"),
         F.min_by(content, F.col("ingest_seq")).alias("_first"),
         F.max_by(content, F.col("ingest_seq")).alias("_last"),
     )
-    return g.filter(F.col("lines") >= 2).select(
+    return g.select(
         *STATION_MINUTE_KEY, "lines", "variants", "first_seq", "last_seq",
         (~F.col("_first").eqNullSafe(F.col("_last"))).alias("changed"),
     )

@@ -111,26 +111,31 @@ def block_sums(matrix: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def cluster_sums(blocks: DataFrame, models: DataFrame, keys: Sequence[str], centre_rows: int) -> DataFrame:
-    """Per block and cluster with points in it: n, sums of the features, _sq."""
-    keys = list(keys)
-    flat = models.select(
-        *keys, F.flatten(F.transform("cents", lambda c: c["centre"])).alias("flat"), F.size("cents").alias("k")
-    )
+    """Per block, model and cluster with points in it: n, sums of the features, _sq.
+
+    Blocks may be keyed by some of the keys only; a block is then read once and
+    scored against all models that share them.
+    """
+    shared = [key for key in keys if key in blocks.columns]
+    own = [key for key in keys if key not in shared]
+    flat = F.flatten(F.transform("cents", lambda c: c["centre"])).alias("flat")
+    rivals = models.groupBy(*shared).agg(F.collect_list(F.struct(*own, flat, F.size("cents").alias("k"))).alias("rivals"))
 
     def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.to_dict("records"):
-                centres = np.asarray(row["flat"], dtype="float64").reshape(row["k"], -1)
-                matrix = np.frombuffer(row["block"]).reshape(-1, centres.shape[1])
-                n, sums, squares = block_sums(matrix, centres)
-                hit = np.flatnonzero(n)
-                yield pd.DataFrame({
-                    **{key: [row[key]] * len(hit) for key in keys},
-                    "cluster_id": hit, "n": n[hit], "sums": list(sums[hit]), "_sq": squares[hit],
-                })
+                for model in row["rivals"]:
+                    centres = np.asarray(model["flat"], dtype="float64").reshape(model["k"], -1)
+                    matrix = np.frombuffer(row["block"]).reshape(-1, centres.shape[1])
+                    n, sums, squares = block_sums(matrix, centres)
+                    hit = np.flatnonzero(n)
+                    yield pd.DataFrame({
+                        **{key: [(row if key in shared else model)[key]] * len(hit) for key in keys},
+                        "cluster_id": hit, "n": n[hit], "sums": list(sums[hit]), "_sq": squares[hit],
+                    })
 
-    schema = key_types(blocks, keys) + ", cluster_id int, n long, sums array<double>, _sq double"
-    return with_model(blocks, flat, keys, centre_rows).mapInPandas(add_up, schema)
+    schema = key_types(models, keys) + ", cluster_id int, n long, sums array<double>, _sq double"
+    return with_model(blocks, rivals, shared, centre_rows).mapInPandas(add_up, schema)
 
 
 def moved(models: DataFrame, sums: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -170,22 +175,26 @@ def first_pass(points: DataFrame, seeds: DataFrame, keys: Sequence[str]) -> tupl
     return after.select(*keys, F.inline("cents")).select(*keys, "cluster_id", "n", "centre"), stats
 
 
-def train(
-    points: DataFrame,
+def train(points: DataFrame, seeds: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Train every model on the points that carry its keys; see train_blocks."""
+    checkpoint_root(points.sparkSession)
+    return train_blocks(point_blocks(points, keys).checkpoint(), seeds, keys)
+
+
+def train_blocks(
+    blocks: DataFrame,
     seeds: DataFrame,
     keys: Sequence[str],
     max_passes: int = MAX_PASSES,
     tolerance: float = TOLERANCE,
 ) -> tuple[DataFrame, DataFrame]:
-    """Run Lloyd passes for every model until each converges.
+    """Run Lloyd passes over packed points for every model until each converges.
 
     Returns (centres, trace): centres has keys, cluster_id, centre, n (from
     the last assignment, against the centres before its update) and passes;
     trace has keys, pass, max_shift and cost of every pass.
     """
-    checkpoint_root(points.sparkSession)
     keys = list(keys)
-    blocks = point_blocks(points, keys).checkpoint()
     models = starting_models(seeds, keys).checkpoint()
     passes = []
     for _ in range(max_passes):
@@ -204,6 +213,12 @@ def train(
     )
 
 
+def block_costs(blocks: DataFrame, centres: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per model, the squared distances of its points to their nearest centre, added up."""
+    models = starting_models(centres, keys)
+    return cluster_sums(blocks, models, keys, centres.count()).groupBy(*keys).agg(F.sum("_sq").alias("cost"))
+
+
 def nearest_cost(points: DataFrame, centres: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per model: rows, sum of squared distances to the nearest centre and
     mean distance."""

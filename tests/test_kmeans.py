@@ -72,3 +72,17 @@ def test_matches_numpy_lloyd(spark, seed):
     costs = [row[2] for row in t]
     assert all(b <= a + 1e-9 for a, b in zip(costs, costs[1:]))
     assert sum(x[2] for x in c) == len(x)
+
+
+def test_models_share_one_copy_of_their_points(spark):
+    rng = np.random.default_rng(4)
+    x = {run: rng.normal(0, 4, size=(50, 2)).round(1) for run in (1, 2)}
+    points = spark.createDataFrame([(run, v.tolist()) for run, own in x.items() for v in own], "run_id long, features array<double>")
+    seeds = [(run, j, i, own[i].tolist()) for run, own in x.items() for j in (1, 2, 4) for i in range(j)]
+    blocks = kmeans.point_blocks(points, ["run_id"]).checkpoint()
+    centres, _ = kmeans.train_blocks(blocks, spark.createDataFrame(seeds, "run_id long, j int, cluster_id int, centre array<double>"), ["run_id", "j"])
+    costs = {(r["run_id"], r["j"]): r["cost"] for r in kmeans.block_costs(blocks, centres, ["run_id", "j"]).collect()}
+    assert len(costs) == 6
+    for (run, j), cost in costs.items():
+        cents, _, _ = _numpy_lloyd(x[run], x[run][:j])
+        assert cost == pytest.approx((np.square(x[run][:, None] - cents[None]).sum(-1).min(1)).sum())
