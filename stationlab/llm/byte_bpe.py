@@ -19,13 +19,14 @@ from __future__ import annotations
 
 import json
 import re
-import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
+from tokenizers import Regex, pre_tokenizers
 
 LETTER, NUMBER, OTHER, SPACE, BLANK = 1, 2, 3, 4, 5
-UNKNOWN = 0
+#: No version of Unicode has letters or numbers from here on.
+LAST_PLANES = 0x40000
 
 #: Code points of the Unicode property White_Space.
 WHITE_SPACE = (
@@ -55,6 +56,24 @@ def slices(lengths: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (ends - lengths), lengths) + np.arange(total)
 
 
+def character_classes() -> np.ndarray:
+    """The class of every code point, as the tokenizers library tells letters and numbers.
+
+    Its version of Unicode is not Python's own, so the library is asked.
+    """
+    points = np.array([*range(0xD800), *range(0xE000, LAST_PLANES)])
+    text = "".join(map(chr, points.tolist()))
+    classes = np.full(0x110000, OTHER, np.uint8)
+    for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+")):
+        found = np.ones(len(points), bool)
+        for _, (start, end) in pre_tokenizers.Split(Regex(pattern), "removed").pre_tokenize_str(text):
+            found[start:end] = False
+        classes[points[found]] = kind
+    classes[list(WHITE_SPACE)] = BLANK
+    classes[0x20] = SPACE
+    return classes
+
+
 class ByteBpe:
     """Encoder and decoder for one vocabulary; small enough to be broadcast."""
 
@@ -84,6 +103,7 @@ class ByteBpe:
         self.pair_keys = keys[order]
         self.pair_rank = order.astype(np.int32)
         self.merged = np.array([vocab[a + b] for a, b in pairs], np.int32)
+        self.classes = character_classes()
         self._reset()
 
     @classmethod
@@ -106,25 +126,16 @@ class ByteBpe:
         self._count = np.zeros(1 << bits, np.int32)
         self._pool = np.zeros(1 << 20, np.int32)
         self._used = 0
-        self._classes = np.zeros(0x110000, np.uint8)
-        self._classes[list(WHITE_SPACE)] = BLANK
-        self._classes[0x20] = SPACE
-        self._classify(np.arange(128))
 
     # -- words ---------------------------------------------------------------
 
-    def _classify(self, points: np.ndarray) -> None:
-        for p in np.unique(points[self._classes[points] == UNKNOWN]).tolist():
-            kind = unicodedata.category(chr(p))[0]
-            self._classes[p] = {"L": LETTER, "N": NUMBER}.get(kind, OTHER)
-
     def _characters(self, data: np.ndarray) -> tuple[np.ndarray | None, np.ndarray]:
         """First byte of each character (None: every byte) and its class."""
         if not (data & 0x80).any():
-            return None, self._classes[:128][data]
+            return None, self.classes[:128][data]
         first = np.flatnonzero((data & 0xC0) != 0x80)
         lead = data[first]
-        classes = self._classes[:128][lead & 0x7F]
+        classes = self.classes[:128][lead & 0x7F]
         wide = np.flatnonzero(lead >= 0xC0)
         at, lead = first[wide], lead[wide].astype(np.int64)
         tail = [data[np.minimum(at + i, len(data) - 1)].astype(np.int64) & 0x3F for i in (1, 2, 3)]
@@ -135,8 +146,7 @@ class ByteBpe:
                 (lead & 0x07) << 18 | tail[0] << 12 | tail[1] << 6 | tail[2],
             ),
         )
-        self._classify(points)
-        classes[wide] = self._classes[points]
+        classes[wide] = self.classes[points]
         return first, classes
 
     def _words(self, data: np.ndarray, breaks: np.ndarray) -> np.ndarray:

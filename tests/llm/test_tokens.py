@@ -48,6 +48,13 @@ def test_random_texts_encode_like_the_library(tokenizer, vocabulary):
         assert vocabulary.value.encode(text) == ids, repr(text)
 
 
+def test_every_character_has_the_class_of_the_library(tokenizer, vocabulary):
+    points = [*range(0xD800), *range(0xE000, 0x110000)]
+    texts = ["".join(f"x{chr(p)}d{chr(p)}7 " for p in points[i : i + 4096]) for i in range(0, len(points), 4096)]
+    for text, wanted in zip(texts, tokenizer.encode_batch(texts, add_special_tokens=False), strict=True):
+        assert vocabulary.value.encode(text) == wanted.ids
+
+
 def test_long_texts_are_cut_only_between_words(tokenizer, vocabulary):
     text = "it's one  word\n and 2 more, 漢字 " * 400
     data = np.frombuffer(text.encode(), np.uint8)
