@@ -1,7 +1,7 @@
 """Remove chunks of several lines that occur before in the corpus.
 
-A rolling hash over each line and the one before it decides where chunks end.
-The ends depend on the lines around them alone, so a passage is cut the same way
+A hash rolls over the hashes of three lines and decides where chunks end.  The
+ends depend on the lines around them alone, so a passage is cut the same way
 wherever it stands, and however many lines precede it.
 
 Chunks are counted by their hash.  Those that occur twice or more are compared
@@ -13,27 +13,30 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stationlab.llm.columns import bound
 from stationlab.session import checkpoint_root
 
-#: One line in so many ends a chunk, on average.
-LINES_PER_CHUNK = 3
+#: Lines that decide together whether the last of them ends a chunk, and how often one does.
+WINDOW, LINES_PER_CHUNK = 3, 3
+#: A hash that many chunks share meets them in so many parts, and an original one
+#: part for every so many of its copies, so that no task gets all of them.
+PARTS, COPIES_PER_PART = 16, 1000
 
 
 def chunks(text: Column) -> Column:
-    """The chunks of a text in order, each an array of lines."""
-    lines = F.split(text, "\n", -1)
+    """The chunks of a text in order, each an array of lines; null for a null text."""
 
-    def cut(lines: Column) -> Column:
+    def cut(lines: Column, hashes: Column) -> Column:
         last = F.size(lines) - 1
         ends = F.filter(
             F.sequence(F.lit(0), last),
-            lambda i: (i == last) | (i > 0) & (F.pmod(F.xxhash64(lines[i - 1], lines[i]), F.lit(LINES_PER_CHUNK)) == 0),
+            lambda i: (i == last) | (i >= WINDOW - 1) & (F.pmod(F.xxhash64(F.slice(hashes, i - WINDOW + 2, WINDOW)), F.lit(LINES_PER_CHUNK)) == 0),
         )
-        starts = F.concat(F.array(F.lit(0)), F.transform(ends, lambda e: e + 1))
-        return F.transform(ends, lambda end, k: F.slice(lines, starts[k] + 1, end - starts[k] + 1))
+        start = lambda ends, k: F.coalesce(F.get(ends, k - 1) + 1, F.lit(0))
+        return bound(ends, lambda own: F.transform(own, lambda end, k: F.slice(lines, start(own, k) + 1, end - start(own, k) + 1)))
 
-    # A lambda's argument is computed once, while a column may be at every use.
-    return F.flatten(F.transform(F.array(lines), cut))
+    split = lambda lines: bound(F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: cut(lines, hashes))
+    return F.when(text.isNotNull(), bound(F.split(text, "\n", -1), split))
 
 
 def repeated(docs: DataFrame) -> DataFrame:
@@ -44,12 +47,17 @@ def repeated(docs: DataFrame) -> DataFrame:
     found = found.select("doc_id", "place", F.array_join("lines", "\n").alias("chunk")).withColumn("hash", F.xxhash64("chunk"))
     counted = (
         found.groupBy("hash").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("n"))
-        .where("n > 1").select("hash", "first")
+        .where("n > 1").withColumn("part", F.explode(F.expr(f"sequence(0L, {PARTS - 1}L)")))
     )
-    again = found.join(counted, "hash").withColumn("leads", F.struct("doc_id", "place") == F.col("first"))
-    again = again.select("hash", "doc_id", "place", "chunk", "leads").checkpoint()
-    first = again.where("leads").select("hash", F.col("chunk").alias("original")).dropDuplicates(["hash"])
-    gone = again.where("NOT leads").join(first, "hash").where(F.col("chunk") == F.col("original"))
+    again = found.withColumn("part", F.pmod(F.xxhash64("doc_id", "place"), F.lit(PARTS))).join(counted, ["hash", "part"])
+    again = again.withColumn("leads", F.struct("doc_id", "place") == F.col("first"))
+    parts = F.expr(f"1 + n div {COPIES_PER_PART}")
+    again = again.select("hash", "doc_id", "place", "chunk", "leads", parts.alias("parts")).checkpoint()
+    first = again.where("leads").dropDuplicates(["hash"]).select(
+        "hash", F.col("chunk").alias("original"), F.explode(F.expr("sequence(0L, parts - 1)")).alias("part")
+    )
+    copies = again.where("NOT leads").withColumn("part", F.expr("pmod(xxhash64(place, doc_id), parts)"))
+    gone = copies.join(first, ["hash", "part"]).where(F.col("chunk") == F.col("original"))
     return gone.groupBy("doc_id").agg(F.collect_set("place").alias("gone"))
 
 
@@ -65,7 +73,8 @@ def without_repeated_chunks(docs: DataFrame) -> DataFrame:
     own = docs.select("doc_id", "text")
     found = repeated(own).select(F.col("doc_id").alias("_of"), F.col("gone").alias("_gone"))
     joined = docs.join(found, docs["doc_id"] == found["_of"], "left")
-    kept = F.flatten(F.filter(chunks(F.col("text")), lambda _, i: ~F.array_contains("_gone", i)))
+    places = lambda own: F.array_except(F.sequence(F.lit(0), F.size(own) - 1), F.col("_gone"))
+    kept = bound(chunks(F.col("text")), lambda own: F.flatten(F.transform(places(own), lambda i: own[i])))
     rest = F.when(F.col("_gone").isNull(), F.split("text", "\n", -1)).otherwise(kept)
     total = F.when(F.col("text").isNull(), 0).otherwise(F.size(F.split("text", "\n", -1)))
     left = F.when(F.col("text").isNull(), 0).otherwise(F.size("_rest"))

@@ -22,6 +22,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stationlab.llm.columns import bound
 from stationlab.session import checkpoint_root
 
 BLANKS = r"[\x20\x09-\x0D]+"
@@ -51,11 +52,6 @@ MOST_SENT, COPIES = 100_000, 64
 Join = Callable[[DataFrame, DataFrame, str], DataFrame]
 
 
-def bound(value: Column, body: Callable[[Column], Column]) -> Column:
-    """body(value), with value computed once however often body uses it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def repeated_words(words: Column) -> Column:
     """How many words lie in windows that occur twice or more in the text.
 
