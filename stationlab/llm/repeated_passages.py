@@ -1,17 +1,18 @@
 """Remove passages that documents repeat from documents with a smaller doc_id.
 
 A window is a run of so many words.  Few windows repeat, so a count-min sketch
-comes first: every task counts its own windows, the counts are added up, and a
-bit per counter tells whether it reached two.  The sketch can only overestimate,
-so no repeated window is lost.
-
-A second pass groups the windows that may repeat, and no others, exactly.  Each
-task first settles what it can by itself: of equal windows among its documents
-only the one with the smallest doc_id has to ask about other tasks.  A window
-that fills a third of all documents thus sends one entry per task.
-
-The sketch has a fixed size.  With many more windows than counters it lets more
-of them through, which costs shuffled bytes but changes no result.
+comes first.  It has as many counters as the texts have bytes, which is too many
+for one machine, so it lies in slices over the tasks.  Documents are dealt into
+buckets of some megabytes.  Every bucket tells each slice which counters its
+windows reach, and each slice tells the buckets which of those reached two.  The
+sketch can only overestimate, so no repeated window is lost.
+
+A second pass groups the windows that may repeat, and no others, exactly, by 128
+bits of hash.  Buckets settle by themselves what repeats inside them, and ask
+about each different window once.  A window that fills a third of all documents
+thus counts once per bucket.
+
+The texts are shuffled once; all passes read them from there.
 """
 
 from __future__ import annotations
@@ -21,29 +22,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlab.llm.byte_bpe import string_buffers
-from stationlab.llm.word_hashes import BY_BLANKS, PRIMES, mix, text_blocks, word_hashes, words
+from stationlab.llm.word_hashes import BY_BLANKS, PRIMES, mix, word_hashes, words
 
-#: The sketch: rows of counters; it is merged in slices and then holds a bit each.
+#: Counters that a window has in the sketch.
 DEPTH = 2
-WIDTH_BITS = 28
-SLICE_BITS = 20
-BLOCK_BYTES = 1 << 20
-#: Windows that a task gathers before it sends them on.
-WINDOWS_IN_MEMORY = 1 << 21
-#: Parts of the hash range that are grouped on their own; higher part numbers
-#: hold what needs no grouping.
-RANGES = 1 << 12
+BUCKET_BYTES = 2 << 20
+#: A slice holds 2^20 counters, more once there are over 4096 slices, and never over 2^26.
+SLICE_BITS = (20, 26)
+SLICES_BITS = 12
 
 
 def packed(values: np.ndarray) -> bytes:
     """Bytes of equal weight side by side, which shuffles compress well."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()
+    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T).tobytes()
 
 
 def unpacked(data: bytes, kind: str) -> np.ndarray:
@@ -51,179 +46,172 @@ def unpacked(data: bytes, kind: str) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
 
 
-def windows(batch: pa.RecordBatch, count: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Hash, doc_id and first word of every window, for some documents at a time."""
-    doc_ids = batch.column(0).to_numpy()
-    data, offsets = string_buffers(batch.column(1))
-    for i, j in text_blocks(offsets, BLOCK_BYTES):
-        own = data[offsets[i] : offsets[j]]
-        starts, lengths, first = words(own, offsets[i : j + 1] - offsets[i], BY_BLANKS)
-        total = len(starts) - count + 1
-        if total <= 0:
-            continue
-        word = word_hashes(own, starts, lengths)
+def changes(*keys: np.ndarray) -> np.ndarray:
+    """Where a run of equal keys starts."""
+    new = np.zeros(len(keys[0]), bool)
+    new[:1] = True
+    for key in keys:
+        new[1:] |= key[1:] != key[:-1]
+    return np.flatnonzero(new)
+
+
+def runs(keys: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """Each of the sorted keys with its rows."""
+    starts = changes(keys)
+    for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(keys)], strict=False):
+        yield int(keys[start]), slice(start, end)
+
+
+class Groups:
+    """Equal windows side by side, in an order of groups that their hashes alone decide."""
+
+    def __init__(self, high: np.ndarray, low: np.ndarray, doc_ids: np.ndarray):
+        self.order = np.argsort(high)
+        if len(changes(high[self.order])) != len(changes(high[self.order], low[self.order])):
+            self.order = np.lexsort((low, high))
+        self.high, self.low = high[self.order], low[self.order]
+        starts = changes(self.high, self.low)
+        self.high, self.low, self.sizes = self.high[starts], self.low[starts], np.diff(starts, append=len(high))
+        doc_ids = doc_ids[self.order]
+        self.first_doc = np.minimum.reduceat(doc_ids, starts) if len(starts) else doc_ids
+        #: Per window in order: a smaller doc_id has it too.
+        self.later = doc_ids > np.repeat(self.first_doc, self.sizes)
+
+
+class Words:
+    """The words of some documents, numbered through, and the windows that they form."""
+
+    def __init__(self, docs: pa.Table, count: int):
+        texts, ids = docs["text"].combine_chunks(), docs["doc_id"].combine_chunks()
+        data, offsets = string_buffers(texts)
+        self.data = data[offsets[0] : offsets[-1]]
+        self.starts, self.lengths, self.first = words(self.data, offsets - offsets[0], BY_BLANKS)
+        doc = np.repeat(np.arange(len(docs)), np.diff(self.first))
+        total = max(0, len(doc) - count + 1)
+        named = ids.is_valid().to_numpy(zero_copy_only=False)
+        self.at = np.flatnonzero((doc[:total] == doc[len(doc) - total :]) & named[doc[:total]])
+        self.doc_ids = ids.fill_null(0).to_numpy()[doc[self.at]]
+        self.count = count
+
+    def hashes(self, seed: int) -> np.ndarray:
+        word = word_hashes(self.data, self.starts, self.lengths, seed)
+        total = max(0, len(word) - self.count + 1)
         window = np.zeros(total, np.uint64)
-        for k in range(count):
+        for k in range(self.count):
             window = window * PRIMES[3] + word[k : k + total]
-        doc = np.repeat(np.arange(j - i), np.diff(first))
-        whole = np.flatnonzero(doc[:total] == doc[count - 1 :])
-        doc = doc[whole]
-        yield mix(window[whole]), doc_ids[i + doc], (whole - first[doc]).astype(np.int32)
-
-
-def counters(hashes: np.ndarray, row: int) -> np.ndarray:
-    return (mix(hashes ^ PRIMES[row]) >> np.uint64(64 - WIDTH_BITS)).astype(np.uint32)
-
-
-def repeated_counters(docs: DataFrame, count: int) -> Broadcast:
-    """Bits of the counters that windows of all documents reached twice or more."""
-
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def send() -> pa.RecordBatch:
-            keys, parts = [], []
+        return mix(window[self.at])
+
+    def groups(self) -> Groups:
+        return Groups(self.hashes(0), self.hashes(1), self.doc_ids)
+
+    def without(self, at: np.ndarray) -> tuple[np.ndarray, list[str]]:
+        """Words removed per document with the windows that start at these words, and digests of the rest."""
+        covered = np.zeros(len(self.starts) + 1, np.int32)
+        covered[at] += 1
+        covered[at + self.count] -= 1
+        kept = np.cumsum(covered[:-1]) == 0
+        number = np.concatenate(([0], np.cumsum(kept)))[self.first]
+        starts, ends = self.starts[kept], (self.starts + self.lengths)[kept]
+        # All but a document's last kept word take the blank after them along.
+        more = np.ones(len(starts), bool)
+        more[number[1:][np.diff(number) > 0] - 1] = False
+        data = self.data.copy()
+        data[ends[more]] = 0x20
+        edge = np.zeros(len(data) + 1, np.int8)
+        edge[starts] += 1
+        edge[ends + more] -= 1
+        data = data[np.cumsum(edge[:-1], dtype=np.int8) > 0]
+        size = np.concatenate(([0], np.cumsum(ends + more - starts)))[number]
+        digests = [hashlib.sha256(data[a:b]).hexdigest() for a, b in zip(size.tolist(), size[1:].tolist(), strict=False)]
+        return np.diff(self.first) - np.diff(number), digests
+
+
+class Sketch:
+    """Which counters of which slices a window reaches."""
+
+    def __init__(self, text_bytes: int):
+        self.width_bits = max(SLICE_BITS[0] + 1, text_bytes.bit_length())
+        self.slice_bits = min(max(SLICE_BITS[0], self.width_bits - SLICES_BITS), SLICE_BITS[1])
+        self.slices_bits = self.width_bits - self.slice_bits
+
+    def reached(self, high: np.ndarray, row: int) -> tuple[np.ndarray, np.ndarray]:
+        """The counters that windows reach, sorted, and which of them each window has."""
+        return np.unique(mix(high ^ PRIMES[row]) >> np.uint64(64 - self.width_bits), return_inverse=True)
+
+    def slices(self, counters: np.ndarray, row: int) -> Iterator[tuple[int, slice]]:
+        for number, own in runs(counters >> np.uint64(self.slice_bits)):
+            yield row << self.slices_bits | number, own
+
+
+def columns(rows: list[tuple], **kinds: pa.DataType) -> pa.Table:
+    values = zip(*rows, strict=True) if rows else [()] * len(kinds)
+    return pa.table({name: pa.array(v, kind) for (name, kind), v in zip(kinds.items(), values, strict=True)})
+
+
+def sketch_answers(docs: DataFrame, sketch: Sketch, count: int) -> DataFrame:
+    """(of_bucket, slice, twice): a bit for each counter that the bucket reached, set if others did too."""
+
+    def reach(table: pa.Table) -> pa.Table:
+        high, rows = Words(table, count).hashes(0), []
+        for row in range(DEPTH):
+            counters, _ = sketch.reached(high, row)
+            for number, own in sketch.slices(counters, row):
+                inside = (counters[own] & np.uint64((1 << sketch.slice_bits) - 1)).astype(np.uint32)
+                rows.append((table["bucket"][0].as_py(), number, packed(np.diff(inside, prepend=np.uint32(0)))))
+        return columns(rows, of_bucket=pa.int64(), slice=pa.int32(), counters=pa.binary())
+
+    def add(table: pa.Table) -> pa.Table:
+        total = np.zeros(1 << sketch.slice_bits, np.uint8)
+        for own in table["counters"]:
+            own = np.cumsum(unpacked(own.as_py(), "<u4"))
+            total[own] = np.minimum(total[own] + 1, 2)
+        twice = [np.packbits(total[np.cumsum(unpacked(own.as_py(), "<u4"))] > 1).tobytes() for own in table["counters"]]
+        return pa.table({"of_bucket": table["of_bucket"], "slice": table["slice"], "twice": pa.array(twice, pa.binary())})
+
+    reached = docs.groupBy("bucket").applyInArrow(reach, "of_bucket long, slice int, counters binary")
+    return reached.groupBy("slice").applyInArrow(add, "of_bucket long, slice int, twice binary")
+
+
+def repeated_groups(docs: DataFrame, sketch: Sketch, count: int) -> DataFrame:
+    """(of_bucket, found): groups of equal windows in a bucket that a smaller doc_id of another bucket has."""
+
+    def ask(table: pa.Table, answers: pa.Table) -> pa.Table:
+        rows = []
+        if len(table):
+            groups = Words(table, count).groups()
+            twice = dict(zip(answers["slice"].to_pylist(), answers["twice"].to_pylist(), strict=True))
+            live = np.ones(len(groups.high), bool)
             for row in range(DEPTH):
-                at = np.sort(counters(np.concatenate(held), row))
-                bounds = np.searchsorted(at >> SLICE_BITS, np.arange((1 << WIDTH_BITS - SLICE_BITS) + 1))
-                for number, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False)):
-                    if b > a:
-                        own = at[a:b] & ((1 << SLICE_BITS) - 1)
-                        keys.append(row << WIDTH_BITS - SLICE_BITS | number)
-                        parts.append(packed(np.diff(own, prepend=np.uint32(0))))
-            return pa.RecordBatch.from_arrays([pa.array(keys, pa.int32()), pa.array(parts, pa.binary())], ["slice", "counts"])
-
-        held, size = [], 0
-        for batch in batches:
-            for hashes, _, _ in windows(batch, count):
-                held.append(hashes)
-                size += len(hashes)
-                if size >= WINDOWS_IN_MEMORY:
-                    yield send()
-                    held, size = [], 0
-        if held:
-            yield send()
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def send() -> pa.RecordBatch:
-            bits = np.packbits(total > 1, bitorder="little").tobytes()
-            return pa.RecordBatch.from_arrays([pa.array([held], pa.int32()), pa.array([bits], pa.binary())], ["slice", "counts"])
-
-        held, total = None, None
-        for batch in batches:
-            for key, data in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                if key != held:
-                    if held is not None:
-                        yield send()
-                    held, total = key, np.zeros(1 << SLICE_BITS, np.uint8)
-                own = np.cumsum(unpacked(data.as_py(), "<u4"))
-                again = own[1:][own[1:] == own[:-1]]
-                total[own] = np.minimum(total[own] + 1, 2)
-                total[again] = 2
-        if held is not None:
-            yield send()
-
-    schema = "slice int, counts binary"
-    merged = docs.mapInArrow(sketch, schema).repartition("slice").sortWithinPartitions("slice").mapInArrow(add, schema)
-    bits = np.zeros((DEPTH, 1 << WIDTH_BITS - 3), np.uint8)
-    slices = bits.reshape(-1, 1 << SLICE_BITS - 3)
-    for row in merged.toLocalIterator():
-        slices[row["slice"]] = np.frombuffer(row["counts"], np.uint8)
-    return docs.sparkSession.sparkContext.broadcast(bits)
-
-
-def may_repeat(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Positions of the hashes whose counters all reached two."""
-    live = np.arange(len(hashes))
-    for row in range(DEPTH):
-        at = counters(hashes[live], row)
-        live = live[(bits[row][at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)]
-    return live
-
-
-def later(hashes: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Order by hash and doc_id, and which rows have the hash of a smaller doc_id."""
-    order = np.lexsort((doc_ids, hashes))
-    own, doc = hashes[order], doc_ids[order]
-    new = np.concatenate(([True], own[1:] != own[:-1])) if len(own) else np.zeros(0, bool)
-    first = np.maximum.accumulate(np.where(new, np.arange(len(own)), 0))
-    return order, doc > doc[first]
-
-
-def by_document(doc_ids: np.ndarray, at: np.ndarray) -> tuple[list[int], list[np.ndarray]]:
-    """The windows of each document."""
-    order = np.lexsort((at, doc_ids))
-    doc_ids, at = doc_ids[order], at[order]
-    bounds = np.flatnonzero(np.concatenate(([True], doc_ids[1:] != doc_ids[:-1]))) if len(at) else np.zeros(0, int)
-    return doc_ids[bounds].tolist(), np.split(at, bounds[1:]) if len(at) else []
-
-
-def repeated_windows(docs: DataFrame, sketch: Broadcast, count: int) -> DataFrame:
-    """(doc_id, found): windows that a document with a smaller doc_id has too."""
-    names = ["part", "doc_id", "hashes", "docs", "found"]
-    schema = "part int, doc_id long, hashes binary, docs binary, found binary"
-
-    def known(doc_ids: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
-        owners, found = by_document(doc_ids, at)
-        none = pa.nulls(len(owners), pa.binary())
-        return pa.RecordBatch.from_arrays(
-            [
-                pa.array([RANGES + o % RANGES for o in owners], pa.int32()), pa.array(owners, pa.int64()), none, none,
-                pa.array([packed(f) for f in found], pa.binary()),
-            ],
-            names,
-        )
-
-    def settle(held: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
-        hashes, doc_ids, at = (np.concatenate(x) for x in zip(*held, strict=True))
-        order, again = later(hashes, doc_ids)
-        yield known(doc_ids[order[again]], at[order[again]])
-        ask = order[~again]
-        hashes, doc_ids, at = hashes[ask], doc_ids[ask], at[ask]
-        part = (hashes >> np.uint64(52)).astype(np.int64)
-        bounds = np.searchsorted(part, np.arange(RANGES + 1))
-        cuts = [(i, slice(a, b)) for i, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False)) if b > a]
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array([i for i, _ in cuts], pa.int32()), pa.nulls(len(cuts), pa.int64()),
-                *(pa.array([packed(x[c]) for _, c in cuts], pa.binary()) for x in (hashes, doc_ids, at)),
-            ],
-            names,
+                counters, own_counter = sketch.reached(groups.high, row)
+                reached = np.zeros(len(counters), bool)
+                for number, own in sketch.slices(counters, row):
+                    reached[own] = np.unpackbits(np.frombuffer(twice[number], np.uint8), count=own.stop - own.start)
+                live &= reached[own_counter]
+            group = np.flatnonzero(live)
+            high, low, first = groups.high[group], groups.low[group], groups.first_doc[group]
+            for part, own in runs(high >> np.uint64(64 - sketch.slices_bits)):
+                packs = (packed(x[own]) for x in (high, low, first, group.astype(np.int32)))
+                rows.append((table["bucket"][0].as_py(), part, *packs))
+        binary = dict.fromkeys(("high", "low", "first", "groups"), pa.binary())
+        return columns(rows, of_bucket=pa.int64(), part=pa.int32(), **binary)
+
+    def settle(table: pa.Table) -> pa.Table:
+        high, low, first, group = (
+            [unpacked(v.as_py(), kind) for v in table[name]]
+            for name, kind in (("high", "<u8"), ("low", "<u8"), ("first", "<i8"), ("groups", "<i4"))
         )
-
-    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for batch in batches:
-            for hashes, doc_ids, at in windows(batch, count):
-                live = may_repeat(sketch.value, hashes)
-                held.append((hashes[live], doc_ids[live], at[live]))
-                size += len(live)
-                if size >= WINDOWS_IN_MEMORY:
-                    yield from settle(held)
-                    held, size = [], 0
-        if held:
-            yield from settle(held)
-
-    def group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def send() -> pa.RecordBatch:
-            hashes, doc_ids, at = (np.concatenate(x) for x in zip(*held, strict=True))
-            order, again = later(hashes, doc_ids)
-            return known(doc_ids[order[again]], at[order[again]])
-
-        part, held = None, []
-        for batch in batches:
-            settled = pc.greater_equal(batch.column(0), RANGES)
-            yield batch.filter(settled)
-            batch = batch.filter(pc.invert(settled))
-            for own, *data in zip(batch.column(0).to_pylist(), *(batch.column(i) for i in (2, 3, 4)), strict=True):
-                if own != part and held:
-                    yield send()
-                    held = []
-                part = own
-                held.append(tuple(unpacked(d.as_py(), k) for d, k in zip(data, ("<u8", "<i8", "<i4"), strict=True)))
-        if held:
-            yield send()
-
-    rows = docs.mapInArrow(candidates, schema).repartition("part").sortWithinPartitions("part")
-    return rows.mapInArrow(group, schema).select("doc_id", "found")
+        asked = Groups(*(np.concatenate(x) for x in (high, low, first)))
+        later = np.zeros(len(asked.order), bool)
+        later[asked.order] = asked.later
+        ends = np.cumsum([len(g) for g in group])[:-1]
+        found = [packed(g[own]) for g, own in zip(group, np.split(later, ends), strict=True)]
+        return pa.table({"of_bucket": table["of_bucket"], "found": pa.array(found, pa.binary())})
+
+    answers = sketch_answers(docs, sketch, count)
+    asked = docs.groupBy("bucket").cogroup(answers.groupBy("of_bucket")).applyInArrow(
+        ask, "of_bucket long, part int, high binary, low binary, first binary, groups binary"
+    )
+    return asked.groupBy("part").applyInArrow(settle, "of_bucket long, found binary")
 
 
 def without_repeated_passages(docs: DataFrame, count: int = 13) -> DataFrame:
@@ -233,32 +221,24 @@ def without_repeated_passages(docs: DataFrame, count: int = 13) -> DataFrame:
     words that also starts in a document with a smaller doc_id.  Returns doc_id,
     n_words, n_removed and the SHA-256 of the kept words joined by spaces.  A
     null text has no words.  Rows without a doc_id keep all their words and take
-    none from others; a doc_id must stand for one text, though rows may repeat.
+    none from others; rows that share a doc_id take none from each other.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
-    known = docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
-    found = repeated_windows(known, repeated_counters(known, count), count)
-    found = found.groupBy("doc_id").agg(F.collect_list("found").alias("found"))
-
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for text, found in zip(batch.column(1).cast(pa.large_binary()), batch.column(2), strict=True):
-                own = (text.as_py() or b"").split()
-                gone = np.zeros(len(own) + 1, np.int64)
-                for part in found.as_py() or ():
-                    at = unpacked(part, "<i4")
-                    np.add.at(gone, at, 1)
-                    np.add.at(gone, at + count, -1)
-                kept = np.flatnonzero(np.cumsum(gone[:-1]) == 0)
-                left = own if len(kept) == len(own) else [own[i] for i in kept.tolist()]
-                rows.append((len(own), len(own) - len(left), hashlib.sha256(b" ".join(left)).hexdigest()))
-            columns = list(zip(*rows, strict=True)) if rows else [[]] * 3
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int64(), pa.string()), strict=True))],
-                ["doc_id", "n_words", "n_removed", "kept_sha256"],
-            )
-
-    return docs.join(found, "doc_id", "left").select("doc_id", "text", "found").mapInArrow(
+    text_bytes = docs.agg(F.sum(F.octet_length("text")).alias("n")).first()["n"] or 0
+    bucket = F.pmod(F.xxhash64("doc_id", "text"), F.lit(text_bytes // BUCKET_BYTES + 1))
+    docs = docs.select(F.col("doc_id").cast("long"), "text", bucket.alias("bucket"))
+
+    def keep(table: pa.Table, answers: pa.Table) -> pa.Table:
+        if not len(table):
+            return columns([], doc_id=pa.int64(), n_words=pa.int64(), n_removed=pa.int64(), kept_sha256=pa.string())
+        own = Words(table, count)
+        groups = own.groups()
+        gone = np.zeros(len(groups.sizes), bool)
+        for found in answers["found"]:
+            gone[unpacked(found.as_py(), "<i4")] = True
+        removed, digests = own.without(own.at[groups.order[groups.later | np.repeat(gone, groups.sizes)]])
+        return pa.table({"doc_id": table["doc_id"], "n_words": np.diff(own.first), "n_removed": removed, "kept_sha256": digests})
+
+    found = repeated_groups(docs, Sketch(text_bytes), count)
+    return docs.groupBy("bucket").cogroup(found.groupBy("of_bucket")).applyInArrow(
         keep, "doc_id long, n_words long, n_removed long, kept_sha256 string"
     )
