@@ -31,9 +31,10 @@ from stationlab.session import checkpoint_root
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PLACES = PIECES + ", sequence_id long, offset long"
 
-#: Pieces of one length are ranked in this many parts, so that a length shared
-#: by very many documents is never ranked by one task.
+#: Pieces of one length are ranked in at least so many parts, and in more once the
+#: commonest length has more than so many pieces a part.
 RANK_PARTS = 64
+RANK_ROWS = 1_000_000
 
 Pattern = tuple[tuple[int, ...], int]
 
@@ -175,9 +176,13 @@ def places(patterns: list[Pattern]) -> np.ndarray:
 # -- operator -------------------------------------------------------------------
 
 
-def ranked(parts: DataFrame) -> DataFrame:
-    """Number the pieces of each length from 0, without one task per length."""
-    parts = parts.withColumn("_part", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(RANK_PARTS)))
+def ranked(parts: DataFrame, commonest: int) -> DataFrame:
+    """Number the pieces of each length from 0, without one task per length.
+
+    commonest is the number of pieces that share the commonest length.
+    """
+    count = max(RANK_PARTS, commonest // RANK_ROWS + 1)
+    parts = parts.withColumn("_part", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(count)))
     before = Window.partitionBy("length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         parts.groupBy("length", "_part").agg(F.count(F.lit(1)).alias("_n"))
@@ -216,4 +221,4 @@ def pack_documents(docs: DataFrame, vocabulary: Broadcast, capacity: int = 2048)
             )
 
     own = ["doc_id", "piece", "start", "length", "ids_crc32"]
-    return ranked(parts).select(*own, F.col("rank").cast("long")).mapInArrow(place, PLACES)
+    return ranked(parts, max(counts.values(), default=0)).select(*own, F.col("rank").cast("long")).mapInArrow(place, PLACES)
