@@ -480,7 +480,8 @@ def metar_gap_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def station_bias_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Places that read warmer or colder than their neighbours, month by month."""
-    return bias.station_bias(location_hour_rows(spark, tables_dir, ("tmpf",)))
+    checkpoint_root(spark)
+    return bias.station_bias(location_hour_rows(spark, tables_dir, ("tmpf",)).checkpoint())
 
 
 def duplicate_report_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

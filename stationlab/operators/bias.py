@@ -15,6 +15,8 @@ def station_bias(rows: DataFrame, reach: float = REACH) -> DataFrame:
     Neighbours are the other places that report in the same hour within ``reach``
     degrees; a departure is taken from their median.  Rows meet only those of the
     same hour in their own and the eight adjoining tiles of ``reach`` degrees.
+    Both sides of that join grow with the record, so neither is broadcast, however
+    small its compressed files look to the planner.
     """
     places = rows.filter(F.col("tmpf").isNotNull()).select(
         *HOUR, "latitude", "longitude", F.col("tmpf").cast("double").alias("tmpf"),
@@ -33,9 +35,9 @@ def station_bias(rows: DataFrame, reach: float = REACH) -> DataFrame:
     east = F.col("longitude").cast("double") - F.col("_lon").cast("double")
     elsewhere = (F.col("latitude") != F.col("_lat")) | (F.col("longitude") != F.col("_lon"))
     departures = (
-        places.join(others, [*HOUR, "tile_x", "tile_y"])
+        places.join(others.hint("merge"), [*HOUR, "tile_x", "tile_y"])
         .filter(elsewhere & (F.sqrt(north * north + east * east) <= reach))
-        .groupBy(*HOUR, "latitude", "longitude", "tmpf")
+        .groupBy(*HOUR, "tile_x", "tile_y", "latitude", "longitude", "tmpf")
         .agg(F.median("_tmpf").alias("_median"))
         .withColumn("departure", F.col("tmpf") - F.col("_median"))
     )

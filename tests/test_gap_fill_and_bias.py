@@ -40,3 +40,8 @@ def test_departure_from_the_median_of_near_places(spark):
     got = {(r["latitude"], r["longitude"]): r for r in station_bias(given).collect()}
     assert {k: r["mean_departure"] for k, r in got.items()} == {(44.0, 1.0): 8.0, (45.0, 1.0): -10.0, (44.0, 3.0): -6.0}
     assert got[(45.0, 1.0)]["max_departure"] == 10.0 and got[(45.0, 1.0)]["compared"] == 1
+
+
+def test_neighbours_are_never_broadcast(spark):
+    given = spark.createDataFrame([(2005, 1, 1, 6, 44.0, 1.0, 60.0)], "year int, month int, day int, hour int, latitude float, longitude float, tmpf float")
+    assert "Broadcast" not in station_bias(given)._jdf.queryExecution().executedPlan().toString()
