@@ -25,6 +25,7 @@ from stationlab.operators import (
     regimes,
     sampling,
 )
+from stationlab.operators.upsert import upsert_minute as upsert_minute_rows
 from stationlab.schema import INDICATORS, STORED_COLUMNS, TIME_PARTS
 from stationlab.session import checkpoint_root, work_dir
 from stationlab.sources import feed as sources
@@ -155,6 +156,11 @@ def _runs_and_seeds(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Da
     return runs, seeds
 
 
+def _run_reports(spark: SparkSession, tables_dir: str, runs: DataFrame) -> DataFrame:
+    """The station-minute table of the months that the runs ask about."""
+    return station_minute_rows(spark, tables_dir, MEASURES, only=periods.run_months(runs))
+
+
 def _run_minutes(spark: SparkSession, tables_dir: str, runs: DataFrame) -> DataFrame:
     """The minute table of the months that the runs ask about."""
     return minute_rows(spark, tables_dir, MEASURES, only=periods.run_months(runs))
@@ -164,10 +170,13 @@ class _RegimeInputs:
     """The minute table, valid runs and training rows of one job, each
     materialised once in the shared checkpoint folder."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str, reports: DataFrame | None = None):
+        """reports may hold the station-minute rows of the runs' months.  The last line
+        of a minute is also the last of its station, so the minute table comes from them."""
         checkpoint_root(spark)
         self.runs, self.seeds = _runs_and_seeds(spark, tables_dir)
-        self.minute = _run_minutes(spark, tables_dir, self.runs).checkpoint()
+        minute = _run_minutes(spark, tables_dir, self.runs) if reports is None else upsert_minute_rows(reports)
+        self.minute = minute.checkpoint()
         found = periods.candidates(self.runs, self.seeds, self.minute).checkpoint()
         self.valid = periods.valid_runs(self.runs, self.seeds, self.minute, found).checkpoint()
         self.training = periods.training_rows(self.runs, self.seeds, self.minute, found).checkpoint()
@@ -299,9 +308,11 @@ def mercator_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kmeans_label_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every station report of a run's period scored against its regimes."""
-    r = _RegimeInputs(spark, tables_dir)
+    checkpoint_root(spark)
+    runs, _ = _runs_and_seeds(spark, tables_dir)
+    reports = _run_reports(spark, tables_dir, runs).checkpoint()
+    r = _RegimeInputs(spark, tables_dir, reports)
     centres, _ = r.train()
-    reports = station_minute_rows(spark, tables_dir, MEASURES, only=periods.run_months(r.valid))
     return regimes.label_reports(r.valid, reports, centres)
 
 

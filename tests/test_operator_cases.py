@@ -149,3 +149,9 @@ def test_history_reads_only_its_station(spark, tmp_path):
         str(tmp_path / "history_requests.parquet")
     )
     assert [(r["request_id"], r["value"]) for r in jobs.station_history_rows(spark, str(tmp_path)).collect()] == [(1, 10.0)]
+
+
+def test_minute_table_comes_from_station_minutes(spark):
+    lines = ingest.storage_rows(feed(spark, *FEED))
+    seqs = lambda rows: sorted(r["ingest_seq"] for r in rows.collect())
+    assert seqs(upsert.upsert_minute(upsert.upsert_station_minute(lines))) == seqs(upsert.upsert_minute(lines))
