@@ -3,11 +3,11 @@ stations, minute collisions, station coverage and repeated reports."""
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType, StructType
 
 from stationlab.functions.calendar import time_code
 from stationlab.schema import STATION_MINUTE_KEY, STORED_COLUMNS
@@ -87,24 +87,26 @@ def station_coverage(station_minute: DataFrame) -> DataFrame:
     )
 
 
+def content_digest(columns: Sequence[str], schema: StructType) -> Column:
+    """128 bits that stand for the values of the columns, nulls and the two zeros included."""
+    plain = lambda c: F.col(c) + F.lit(0).cast(schema[c].dataType) if isinstance(schema[c].dataType, (FloatType, DoubleType)) else F.col(c)
+    return F.unhex(F.md5(F.to_json(F.struct(*[plain(c).alias(c) for c in columns]))))
+
+
 def duplicate_report_audit(stored: DataFrame) -> DataFrame:
     """Station-minutes reported more than once: exact repeats or corrections.
 
-    A first pass over keys and feed positions finds those few; only their lines are
-    read in full and shuffled.
+    Lines are compared by a digest of their content, so the text of none is shuffled.
     """
     others = [c for c in STORED_COLUMNS if c != "ingest_seq" and c not in STATION_MINUTE_KEY]
-    content = F.struct(*others)
-    repeated = stored.groupBy(*STATION_MINUTE_KEY).agg(
-        F.count(F.lit(1)).alias("lines"), F.min("ingest_seq").alias("first_seq"), F.max("ingest_seq").alias("last_seq"),
-    ).filter("lines >= 2").select(*[F.col(c).alias(f"_{c}") for c in STATION_MINUTE_KEY], "lines", "first_seq", "last_seq")
-    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in STATION_MINUTE_KEY])
-    g = stored.join(repeated, same).groupBy(*STATION_MINUTE_KEY, "lines", "first_seq", "last_seq").agg(
-        F.countDistinct(content).alias("variants"),
-        F.min_by(content, F.col("ingest_seq")).alias("_first"),
-        F.max_by(content, F.col("ingest_seq")).alias("_last"),
-    )
-    return g.select(
-        *STATION_MINUTE_KEY, "lines", "variants", "first_seq", "last_seq",
-        (~F.col("_first").eqNullSafe(F.col("_last"))).alias("changed"),
+    lines = stored.select("ingest_seq", *STATION_MINUTE_KEY, content_digest(others, stored.schema).alias("_content"))
+    variants = lines.groupBy(*STATION_MINUTE_KEY, "_content").agg(
+        F.count(F.lit(1)).alias("_lines"), F.min("ingest_seq").alias("_first"), F.max("ingest_seq").alias("_last"),
     )
+    return variants.groupBy(*STATION_MINUTE_KEY).agg(
+        F.sum("_lines").alias("lines"),
+        F.count(F.lit(1)).alias("variants"),
+        F.min("_first").alias("first_seq"),
+        F.max("_last").alias("last_seq"),
+        (F.min_by("_content", "_first") != F.max_by("_content", "_last")).alias("changed"),
+    ).filter("lines >= 2")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stationlab import jobs
 from stationlab.functions.geometry import EARTH_RADIUS_M, mercator_x, mercator_y
-from stationlab.operators import ingest, kriging, periods, regimes, upsert
+from stationlab.operators import audit, ingest, kriging, periods, regimes, upsert
 from stationlab.schema import INDICATORS, RAW_FIELDS, STORED_COLUMNS, TIME_PARTS
 from stationlab.sources import layouts
 from stationlab.sources.growing import LINE_SCHEMA
@@ -155,3 +155,17 @@ def test_minute_table_comes_from_station_minutes(spark):
     lines = ingest.storage_rows(feed(spark, *FEED))
     seqs = lambda rows: sorted(r["ingest_seq"] for r in rows.collect())
     assert seqs(upsert.upsert_minute(upsert.upsert_station_minute(lines))) == seqs(upsert.upsert_minute(lines))
+
+
+def test_duplicate_audit_compares_content_without_shuffling_it(spark):
+    key = at((2003, 1, 5, 6, 10), station_id="A")
+    other = at((2003, 1, 5, 6, 11), station_id="A")
+    rows = stored(
+        spark, key | {"ingest_seq": 1, "tmpf": 0.0, "skyc1": "CLR"}, key | {"ingest_seq": 2, "tmpf": -0.0, "skyc1": "CLR"},
+        other | {"ingest_seq": 3, "skyc1": "CLR"}, other | {"ingest_seq": 4, "skyc2": "CLR"}, other | {"ingest_seq": 5, "skyc1": "CLR"},
+        at((2003, 1, 5, 6, 12), station_id="A", ingest_seq=6),
+    )
+    found = audit.duplicate_report_audit(rows)
+    got = {r["minute"]: (r["lines"], r["variants"], r["first_seq"], r["last_seq"], r["changed"]) for r in found.collect()}
+    assert got == {10: (2, 1, 1, 2, False), 11: (3, 2, 3, 5, False)}
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
