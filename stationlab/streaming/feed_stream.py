@@ -28,9 +28,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlab.operators.climate import all_station_monthly_stats
-from stationlab.operators.ingest import SortedLines, ingest_file_counts, rejected_reports, sort_lines
+from stationlab.operators.ingest import ingest_file_counts, rejected_reports, sort_lines, storage_rows
 from stationlab.operators.upsert import UPSERTS
 from stationlab.schema import INDICATORS, STATION_MINUTE_KEY
+from stationlab.session import checkpoint_root
 from stationlab.sources.growing import PARTITIONS, GrowingTable, new_segment
 
 
@@ -67,13 +68,13 @@ def _write_quarantine(rejected: DataFrame, batch_id: int, path: str) -> None:
     ).partitionBy("batch_id").parquet(path)
 
 
-def _add_batch(batch: DataFrame, batch_id: int, table: GrowingTable) -> SortedLines:
+def _add_batch(batch: DataFrame, batch_id: int, table: GrowingTable) -> None:
     """Add a batch to the table and its rejected lines to the quarantine beside it."""
     lines, segment = sort_lines(batch), new_segment()
     _write_quarantine(lines.rejected(), batch_id, f"{table.path}/rejected")
     table.store(lines.stored().withColumn("segment", F.lit(segment)))
+    lines.release()
     table.add(segment, [f"batch {batch_id}"])
-    return lines
 
 
 def maintain_layout(stream: DataFrame, out_dir: str, layout: str, start_from: str | None = None) -> DataFrame:
@@ -122,11 +123,13 @@ def monthly_stats(stream: DataFrame, out_dir: str) -> DataFrame:
     months the batch touched are recomputed and their partitions replaced.
     """
     spark = stream.sparkSession
+    checkpoint_root(spark)
     table = GrowingTable(spark, out_dir)
     stats_path = f"{out_dir}/monthly_stats"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        touched = _add_batch(batch, batch_id, table).stored().select(*PARTITIONS).distinct()
+        _add_batch(batch, batch_id, table)
+        touched = storage_rows(batch, PARTITIONS).distinct().checkpoint()
         measures = table.rows().select("ingest_seq", *STATION_MINUTE_KEY, *INDICATORS)
         current = UPSERTS["station_minute"](measures.join(touched, list(PARTITIONS), "left_semi"))
         # One n = 0 row per touched month keeps its partition in the output,

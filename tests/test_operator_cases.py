@@ -169,3 +169,13 @@ def test_duplicate_audit_compares_content_without_shuffling_it(spark):
     got = {r["minute"]: (r["lines"], r["variants"], r["first_seq"], r["last_seq"], r["changed"]) for r in found.collect()}
     assert got == {10: (2, 1, 1, 2, False), 11: (3, 2, 3, 5, False)}
     assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_upserts_of_sorted_lines_shuffle_nothing_more(spark):
+    lines = ingest.sort_lines(feed(spark, *FEED))
+    for last in upsert.UPSERTS.values():
+        rows = last(lines.stored())
+        rows.collect()
+        own = rows._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0]
+        assert "InMemoryTableScan" in own and "Exchange" not in own
+    lines.release()
