@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlab.operators.climate import all_station_monthly_stats
-from stationlab.operators.ingest import ingest_file_counts, rejected_reports, sort_lines, storage_rows
+from stationlab.operators.ingest import ingest_file_counts, rejected_reports, storage_rows
 from stationlab.operators.upsert import UPSERTS
 from stationlab.schema import INDICATORS, STATION_MINUTE_KEY
 from stationlab.session import checkpoint_root
@@ -70,11 +70,11 @@ def _write_quarantine(rejected: DataFrame, batch_id: int, path: str) -> None:
 
 def _add_batch(batch: DataFrame, batch_id: int, table: GrowingTable) -> None:
     """Add a batch to the table and its rejected lines to the quarantine beside it."""
-    lines, segment = sort_lines(batch), new_segment()
-    _write_quarantine(lines.rejected(), batch_id, f"{table.path}/rejected")
-    table.store(lines.stored().withColumn("segment", F.lit(segment)))
-    lines.release()
+    segment = new_segment()
+    _write_quarantine(rejected_reports(batch), batch_id, f"{table.path}/rejected")
+    table.store_lines(storage_rows(batch).withColumn("segment", F.lit(segment)), batch.count())
     table.add(segment, [f"batch {batch_id}"])
+    table.tidy()
 
 
 def maintain_layout(stream: DataFrame, out_dir: str, layout: str, start_from: str | None = None) -> DataFrame:

@@ -74,6 +74,16 @@ def test_merge_keeps_finished_files_and_resumes(spark, monkeypatch, tmp_path):
     assert _seqs(rejected) == _seqs(ingest.rejected_reports(feed))
 
 
+def test_new_files_are_merged_into_one_segment(spark, tmp_path):
+    lines = read_feed(spark, data_dir("sf0.001")).orderBy("ingest_seq").limit(400)
+    feed = lines.withColumn("source_file", F.concat(F.lit("part"), F.col("ingest_seq") % 40))
+    table = layouts.incremental_feed_merge(feed, str(tmp_path))
+    assert _seqs(table) == _seqs(upsert.upsert_station_minute(ingest.storage_rows(feed)))
+    grown = GrowingTable(spark, str(tmp_path))
+    assert [s["level"] for s in grown.segments] == [1]
+    assert grown.parts().count() == 40
+
+
 def test_merge_starts_from_a_loaded_table(spark, tmp_path):
     feed, loaded, out = read_feed(spark, data_dir("sf0.001")), str(tmp_path / "loaded"), str(tmp_path / "merged")
     files = [r["source_file"] for r in feed.groupBy("source_file").agg(F.min("ingest_seq").alias("first")).orderBy("first").collect()]
