@@ -31,8 +31,6 @@ from stationlab.session import checkpoint_root
 #: In the order in which spans with equal starts are listed.
 KINDS = ("email", "ip", "card", "phone")
 
-#: Examples that the trees are fitted and calibrated on, at most.
-EXAMPLES = 20_000
 TREES = 8
 DEPTH = 4
 #: Of examples kept out of fitting, the least share of personal data to find, and
@@ -218,6 +216,19 @@ def tree_expression(node, row: Column) -> Column:
     ).otherwise(tree_expression(node.rightChild(), row))
 
 
+def counted_examples(docs: DataFrame) -> DataFrame:
+    """All examples that docs (text) give: features, label, whether kept out of fitting, and how many are equal."""
+    text = F.col("text")
+    others = lambda own: F.transform(
+        matches(without_strict(own, lambda _, value: F.repeat(F.lit(GONE), F.length(value))), NUMBERS),
+        lambda m: F.struct(described(m["value"], m["before"], False, m["start"], m["end"]).alias("c"), F.lit(-1.0).alias("label")),
+    )
+    taught = F.concat(F.flatten(F.transform(strict_matches(text), examples)), others(text))
+    rows = docs.where(text.rlike(HINT)).select(F.explode(taught).alias("e")).select("e.c.*", "e.label")
+    kept = F.xxhash64(*FEATURES, "start", "end", "label") % 4 == 0
+    return rows.groupBy(*FEATURES, "label", kept.alias("kept")).agg(F.count("*").alias("equal"))
+
+
 def fitted_choice(docs: DataFrame) -> Callable[[Column], Column]:
     """A condition on candidates, learned from docs (text).
 
@@ -228,20 +239,12 @@ def fitted_choice(docs: DataFrame) -> Callable[[Column], Column]:
     both sorts there is nothing to tell apart, and no candidate is chosen.
     """
     checkpoint_root(docs.sparkSession)
-    text = F.col("text")
-    others = lambda own: F.transform(
-        matches(without_strict(own, lambda _, value: F.repeat(F.lit(GONE), F.length(value))), NUMBERS),
-        lambda m: F.struct(described(m["value"], m["before"], False, m["start"], m["end"]).alias("c"), F.lit(-1.0).alias("label")),
-    )
-    taught = F.concat(F.flatten(F.transform(strict_matches(text), examples)), others(text))
-    rows = docs.where(text.rlike(HINT)).select(F.explode(taught).alias("e")).select("e.c.*", "e.label")
-    rows = rows.withColumn("deal", F.xxhash64(*FEATURES, "start", "end", "label"))
-    rows = rows.orderBy("deal", *FEATURES, "start", "end", "label").limit(EXAMPLES).checkpoint()
-    fitting = rows.where("deal % 4 <> 0").withColumn("label", F.greatest("label", F.lit(0.0)))
+    rows = counted_examples(docs).orderBy(*FEATURES, "label", "kept").checkpoint()
+    fitting = rows.where("NOT kept").withColumn("label", F.greatest("label", F.lit(0.0)))
     if fitting.select("label").distinct().count() < 2:
         return lambda c: F.lit(False)
-    ready = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(fitting).select("features", "label")
-    model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, stepSize=0.3, seed=7).fit(ready)
+    ready = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(fitting).select("features", "label", "equal")
+    model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, stepSize=0.3, seed=7, weightCol="equal").fit(ready)
     trees = [(w, t._call_java("rootNode")) for w, t in zip(model.treeWeights, model.trees, strict=True)]
 
     def score(c: Column) -> Column:
@@ -250,8 +253,8 @@ def fitted_choice(docs: DataFrame) -> Callable[[Column], Column]:
             margin = margin + weight * tree_expression(root, c)
         return 1 / (1 + F.exp(-2 * margin))
 
-    kept = rows.where("deal % 4 = 0").withColumn("score", score(F.struct(*FEATURES)))
-    reached = lambda label, share: F.percentile(F.when(F.col("label") == label, F.col("score")), F.lit(share))
+    kept = rows.where("kept").withColumn("score", score(F.struct(*FEATURES)))
+    reached = lambda label, share: F.percentile(F.when(F.col("label") == label, F.col("score")), F.lit(share), F.col("equal"))
     limits = {r["spelled"]: r for r in kept.groupBy("spelled").agg(reached(1, 1 - FOUND).alias("found"), reached(0, 1 - MISTAKEN).alias("spoilt")).collect()}
 
     def least(spelled: float) -> Column:

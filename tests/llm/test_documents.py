@@ -18,7 +18,7 @@ from stationlab.llm.components import components
 from stationlab.llm.exact_copies import CuckooIndex, exact_copies
 from stationlab.llm.near_copies import near_copies, thresholds
 from stationlab.llm.nearest_vectors import nearest_vectors
-from stationlab.llm.personal_data import personal_data, redacted
+from stationlab.llm.personal_data import counted_examples, personal_data, redacted
 from stationlab.llm.quality import quality_scores
 from stationlab.llm.repeated_chunks import chunks, without_repeated_chunks
 from stationlab.llm.repeated_passages import without_repeated_passages
@@ -210,6 +210,14 @@ def test_trees_find_other_formats(spark):
     assert {rows[i].spans for i in range(len(texts) + len(planted), len(rows))} == {""}
 
 
+def test_trees_learn_from_every_example(spark):
+    # A made-up address; each time it stands in a text, it gives eight examples.
+    texts = [" ".join(["ann@mail.example.com"] * 1500)] * 2
+    counted = counted_examples(table(spark, texts)).agg(F.sum("equal"), F.count("*")).first()
+    assert counted[0] == 2 * 1500 * 8
+    assert counted[1] < 50
+
+
 def test_a_text_full_of_addresses(spark):
     text = " ".join(f"user{i}@mail.example.com" for i in range(50_000))
     start = time.monotonic()
