@@ -32,8 +32,6 @@ PARSED_COLUMNS = (
 )
 
 DAY = ("year", "month", "day")
-#: A split of compressed text unfolds to many times its size.
-PARTS_PER_SPLIT = 4
 #: Parsed lines that a task should hold; they take some 100 MB to sort.
 LINES_PER_TASK = 100_000
 
@@ -131,10 +129,10 @@ def sort_lines(feed: DataFrame) -> SortedLines:
 
     The parsed lines are kept on the executors' disks, dealt by day.  Every layout's
     key holds the day, so upserts find the lines of a key together and shuffle nothing
-    more, and one task sorts only a part of what one split of the feed holds.  (A
+    more, and one task sorts about as many lines however large the feed is.  (A
     checkpoint would forget how the lines are dealt.)
     """
-    parts = PARTS_PER_SPLIT * max(1, feed.rdd.getNumPartitions())
+    parts = task_count(feed.sparkSession, feed.count())
     dealt = feed.select("*", *time_parts("valid")[:len(DAY)]).repartitionByRange(parts, *DAY)
     facts = (F.col("valid"), rejection_reason().alias("reason"), damaged_condition().alias("damaged"))
     return SortedLines(typed_lines(dealt, (*STORED_COLUMNS, "source_file"), *facts).persist(StorageLevel.DISK_ONLY))

@@ -99,3 +99,13 @@ def test_lines_are_read_once(spark, tmp_path):
     assert_same_rows(spark_rows(lines.stored().drop("source_file")), spark_rows(ingest.storage_rows(feed)))
     assert_same_rows(spark_rows(lines.rejected()), spark_rows(ingest.rejected_reports(feed)))
     assert_same_rows(spark_rows(lines.file_counts()), spark_rows(ingest.ingest_file_counts(feed)))
+
+
+def test_more_lines_make_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ingest, "LINES_PER_TASK", 50)
+    feed = read_feed(spark, data_dir("sf0.001"))
+    lines = ingest.sort_lines(feed)
+    sizes = [r["count"] for r in lines.lines.groupBy(F.spark_partition_id()).count().collect()]
+    lines.release()
+    assert sum(sizes) == feed.count()
+    assert len(sizes) > feed.count() / 50 / 2
