@@ -32,8 +32,13 @@ PARSED_COLUMNS = (
 )
 
 DAY = ("year", "month", "day")
-#: Parsed lines that a task should hold; they take some 100 MB to sort.
+#: Parsed lines that a task should hold; they take some 70 MB to sort.
 LINES_PER_TASK = 100_000
+#: Up to so many parts, a task deals out its rows while it reads them.  For more, Spark
+#: collects and sorts all rows of the task first (spark.shuffle.sort.bypassMergeThreshold).
+PARTS_WHILE_READING = 200
+#: Lines that a task may hold before a feed is dealt into more parts than that.
+MOST_LINES_PER_TASK = 1_000_000
 
 
 def accepted_condition() -> Column:
@@ -120,8 +125,14 @@ class SortedLines:
 
 
 def task_count(spark: SparkSession, lines: int) -> int:
-    """Over how many tasks to deal so many lines: more lines make more tasks, not larger ones."""
-    return max(spark.sparkContext.defaultParallelism, -(-lines // LINES_PER_TASK))
+    """Over how many tasks to deal so many lines.
+
+    More lines make more tasks, not larger ones, up to PARTS_WHILE_READING.  From there
+    tasks grow to MOST_LINES_PER_TASK first: sorting those takes less memory than
+    collecting all that a task reads from a large split of the feed.
+    """
+    parts = min(-(-lines // LINES_PER_TASK), max(PARTS_WHILE_READING, -(-lines // MOST_LINES_PER_TASK)))
+    return max(spark.sparkContext.defaultParallelism, parts)
 
 
 def sort_lines(feed: DataFrame) -> SortedLines:
@@ -129,8 +140,7 @@ def sort_lines(feed: DataFrame) -> SortedLines:
 
     The parsed lines are kept on the executors' disks, dealt by day.  Every layout's
     key holds the day, so upserts find the lines of a key together and shuffle nothing
-    more, and one task sorts about as many lines however large the feed is.  (A
-    checkpoint would forget how the lines are dealt.)
+    more.  (A checkpoint would forget how the lines are dealt.)
     """
     parts = task_count(feed.sparkSession, feed.count())
     dealt = feed.select("*", *time_parts("valid")[:len(DAY)]).repartitionByRange(parts, *DAY)

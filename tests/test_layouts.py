@@ -109,3 +109,10 @@ def test_more_lines_make_more_tasks(spark, monkeypatch):
     lines.release()
     assert sum(sizes) == feed.count()
     assert len(sizes) > feed.count() / 50 / 2
+
+
+def test_large_feeds_are_dealt_while_they_are_read(spark):
+    few = spark.sparkContext.defaultParallelism
+    assert ingest.task_count(spark, 15_000_000) == max(few, 150)
+    assert ingest.task_count(spark, 140_000_000) == max(few, 200)
+    assert ingest.task_count(spark, 3_000_000_000) == max(few, 3000)
