@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlab.operators.climate import all_station_monthly_stats
-from stationlab.operators.ingest import ingest_file_counts, rejected_reports, storage_rows
+from stationlab.operators.ingest import ingest_file_counts, rejected_reports, storage_rows, task_count
 from stationlab.operators.upsert import UPSERTS
 from stationlab.schema import INDICATORS, STATION_MINUTE_KEY
 from stationlab.session import checkpoint_root
@@ -116,6 +116,17 @@ def file_counts(stream: DataFrame, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/file_counts")
 
 
+def stats_of_months(rows: DataFrame, months: DataFrame) -> DataFrame:
+    """Monthly statistics of the given months from a table's stored rows.
+
+    Rows are dealt by station and month before they are compared, so that no task sorts
+    all that it reads, and neither the upsert nor the statistics shuffle anything more.
+    """
+    measures = rows.select("ingest_seq", *STATION_MINUTE_KEY, *INDICATORS).join(F.broadcast(months), list(PARTITIONS), "left_semi")
+    parts = task_count(rows.sparkSession, measures.count())
+    return all_station_monthly_stats(UPSERTS["station_minute"](measures.repartition(parts, "station_id", *PARTITIONS)))
+
+
 def monthly_stats(stream: DataFrame, out_dir: str) -> DataFrame:
     """Monthly statistics of every station and indicator, kept current.
 
@@ -130,8 +141,6 @@ def monthly_stats(stream: DataFrame, out_dir: str) -> DataFrame:
     def apply(batch: DataFrame, batch_id: int) -> None:
         _add_batch(batch, batch_id, table)
         touched = storage_rows(batch, PARTITIONS).distinct().checkpoint()
-        measures = table.rows().select("ingest_seq", *STATION_MINUTE_KEY, *INDICATORS)
-        current = UPSERTS["station_minute"](measures.join(touched, list(PARTITIONS), "left_semi"))
         # One n = 0 row per touched month keeps its partition in the output,
         # so a month whose values all became null is replaced too.
         marks = touched.select(
@@ -139,7 +148,7 @@ def monthly_stats(stream: DataFrame, out_dir: str) -> DataFrame:
             "year", "month", F.lit(0).cast("bigint").alias("n"),
             *[F.lit(None).cast("double").alias(c) for c in ("mean", "min", "max", "std")],
         )
-        stats = all_station_monthly_stats(current).unionByName(marks).checkpoint()
+        stats = stats_of_months(table.rows(), touched).unionByName(marks).checkpoint()
         (
             stats.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

@@ -67,3 +67,12 @@ def test_streams_read_a_feed_stored_as_part_files(spark, tmp_path):
     assert_same_rows(spark_rows(jobs.stream_file_counts(spark, str(tmp_path))), spark_rows(ingest.ingest_file_counts(feed)))
     rejected = jobs.stream_rejected_reports(spark, str(tmp_path)).select("ingest_seq", "reason")
     assert_same_rows(spark_rows(rejected), spark_rows(ingest.rejected_reports(feed).select("ingest_seq", "reason")))
+
+
+def test_monthly_statistics_shuffle_rows_once(spark):
+    rows = ingest.storage_rows(read_feed(spark, data_dir("odd")))
+    months = rows.select("year", "month").distinct().orderBy("year", "month").limit(5).localCheckpoint()
+    stats = feed_stream.stats_of_months(rows, months)
+    assert stats._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    want = climate.all_station_monthly_stats(upsert.upsert_station_minute(rows.join(months, ["year", "month"], "left_semi")))
+    assert_same_rows(spark_rows(stats), spark_rows(want))
