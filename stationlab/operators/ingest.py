@@ -111,7 +111,7 @@ class SortedLines:
 
     def stored(self) -> DataFrame:
         """As storage_rows, with source_file."""
-        return to_storage(self.lines.filter("reason IS NULL"))
+        return self.lines.filter("reason IS NULL").drop("reason", "valid", "damaged")
 
     def rejected(self) -> DataFrame:
         """As rejected_reports."""
@@ -140,12 +140,15 @@ def sort_lines(feed: DataFrame) -> SortedLines:
 
     The parsed lines are kept on the executors' disks, dealt by day.  Every layout's
     key holds the day, so upserts find the lines of a key together and shuffle nothing
-    more.  (A checkpoint would forget how the lines are dealt.)
+    more.  (A checkpoint would forget how the lines are dealt.)  They are kept as narrow
+    as they are stored, with the time's text of rejected lines only.
     """
     parts = task_count(feed.sparkSession, feed.count())
     dealt = feed.select("*", *time_parts("valid")[:len(DAY)]).repartitionByRange(parts, *DAY)
-    facts = (F.col("valid"), rejection_reason().alias("reason"), damaged_condition().alias("damaged"))
-    return SortedLines(typed_lines(dealt, (*STORED_COLUMNS, "source_file"), *facts).persist(StorageLevel.DISK_ONLY))
+    reason = rejection_reason()
+    facts = (reason.alias("reason"), F.when(reason.isNotNull(), F.col("valid")).alias("valid"), damaged_condition().alias("damaged"))
+    lines = to_storage(typed_lines(dealt, (*STORED_COLUMNS, "source_file"), *facts), "reason", "valid", "damaged")
+    return SortedLines(lines.persist(StorageLevel.DISK_ONLY))
 
 
 def rejected_reports(feed: DataFrame) -> DataFrame:
@@ -190,12 +193,12 @@ def ingest_file_counts(feed: DataFrame) -> DataFrame:
     return count_lines(feed, accepted_condition(), damaged_condition())
 
 
-def to_storage(parsed: DataFrame) -> DataFrame:
-    """Project parsed observations onto the stored columns that they have:
-    coordinates and the 13 indicators narrowed to 32-bit floats, 8 fields dropped."""
+def to_storage(parsed: DataFrame, *others: str) -> DataFrame:
+    """Project parsed observations onto the stored columns that they have, and any others
+    named: coordinates and the 13 indicators narrowed to 32-bit floats, 8 fields dropped."""
     narrowed = {"latitude", "longitude", *INDICATORS}
     kept = [c for c in (*STORED_COLUMNS, "source_file") if c in parsed.columns]
-    return parsed.select(*[F.col(c).cast("float").alias(c) if c in narrowed else F.col(c) for c in kept])
+    return parsed.select(*[F.col(c).cast("float").alias(c) if c in narrowed else F.col(c) for c in kept], *others)
 
 
 def storage_rows(feed: DataFrame, columns: Collection[str] = STORED_COLUMNS) -> DataFrame:

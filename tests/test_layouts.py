@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stationlab.operators import ingest, upsert
+from stationlab.schema import INDICATORS
 from stationlab.sources import layouts
 from stationlab.sources.feed import read_feed
 from stationlab.sources.growing import SEGMENTS_PER_LEVEL, GrowingTable
@@ -116,3 +117,11 @@ def test_large_feeds_are_dealt_while_they_are_read(spark):
     assert ingest.task_count(spark, 15_000_000) == max(few, 150)
     assert ingest.task_count(spark, 140_000_000) == max(few, 200)
     assert ingest.task_count(spark, 3_000_000_000) == max(few, 3000)
+
+
+def test_lines_are_kept_as_narrow_as_they_are_stored(spark):
+    lines = ingest.sort_lines(read_feed(spark, data_dir("odd")))
+    kinds = dict(lines.lines.dtypes)
+    assert {kinds[c] for c in ("latitude", "longitude", *INDICATORS)} == {"float"}
+    assert lines.lines.filter("reason IS NULL AND valid IS NOT NULL").isEmpty()
+    lines.release()
