stream_monthly_stats: read each batch twice, not four times

Symptom: Every batch of the stream was read four times: for rejected lines, to count it, for the table and to find its months. Spark decodes all columns of a batch each time.
Evidence: Over 2.3 million lines, 14.0 million rows were read, at 1377 CPU seconds a GB. Counting and finding the months took 27 of some 155 CPU seconds.
Fix: Lines are counted on the way to the quarantine. The months come from the names of the folders that the batch was stored in.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1606 -> 1018 s, shuffle 3.95 -> 4.01 GB, spill 0.00 -> 0.00 GB, read 4.20 -> 2.40 GB, longest task 34 -> 30 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 5966 -> 4735 s, shuffle 23.49 -> 23.85 GB, spill 0.00 -> 0.00 GB, read 24.80 -> 14.11 GB, longest task 42 -> 49 s, peak JVM execution memory of a task 470 -> 403 MB; with hot keys, at 1 GB of input CPU 1624 -> 1170 s, shuffle 3.92 -> 3.98 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 2.39 GB, longest task 32 -> 36 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -24,7 +24,7 @@ restarts after the last committed batch without losing or repeating lines.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stationlab.operators.climate import all_station_monthly_stats
@@ -68,13 +68,20 @@ def _write_quarantine(rejected: DataFrame, batch_id: int, path: str) -> None:
     ).partitionBy("batch_id").parquet(path)
 
 
-def _add_batch(batch: DataFrame, batch_id: int, table: GrowingTable) -> None:
-    """Add a batch to the table and its rejected lines to the quarantine beside it."""
-    segment = new_segment()
-    _write_quarantine(rejected_reports(batch), batch_id, f"{table.path}/rejected")
-    table.store_lines(storage_rows(batch).withColumn("segment", F.lit(segment)), batch.count())
+def _add_batch(batch: DataFrame, batch_id: int, table: GrowingTable) -> DataFrame:
+    """Add a batch to the table and its rejected lines to the quarantine beside it.
+
+    Returns the months of the lines it added.  Spark decodes every column of a batch each
+    time it is read, so lines are counted on the way to the quarantine.
+    """
+    segment, seen = new_segment(), Observation()
+    counted = batch.observe(seen, F.count(F.lit(1)).alias("lines"))
+    _write_quarantine(rejected_reports(counted), batch_id, f"{table.path}/rejected")
+    table.store_lines(storage_rows(batch).withColumn("segment", F.lit(segment)), seen.get["lines"])
+    months = table.months_of(segment)
     table.add(segment, [f"batch {batch_id}"])
     table.tidy()
+    return months
 
 
 def maintain_layout(stream: DataFrame, out_dir: str, layout: str, start_from: str | None = None) -> DataFrame:
@@ -139,8 +146,7 @@ def monthly_stats(stream: DataFrame, out_dir: str) -> DataFrame:
     stats_path = f"{out_dir}/monthly_stats"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        _add_batch(batch, batch_id, table)
-        touched = storage_rows(batch, PARTITIONS).distinct().checkpoint()
+        touched = _add_batch(batch, batch_id, table)
         # One n = 0 row per touched month keeps its partition in the output,
         # so a month whose values all became null is replaced too.
         marks = touched.select(

@@ -9,13 +9,24 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def data_dir(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
+def counting_reads(rows: DataFrame, column: str, read) -> DataFrame:
+    """The same rows; the accumulator ``read`` grows by one whenever a row's column is read."""
+
+    def counted(value):
+        read.add(1)
+        return value
+
+    return rows.withColumn(column, F.udf(counted, "string")(column))
+
+
 @pytest.fixture(scope="session")
 def spark():
     builder = (

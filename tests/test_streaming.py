@@ -12,7 +12,7 @@ from stationlab import jobs
 from stationlab.operators import climate, ingest, upsert
 from stationlab.sources.feed import read_feed
 from stationlab.streaming import feed_stream
-from tests.conftest import data_dir
+from tests.conftest import counting_reads, data_dir
 from tests.rowcompare import assert_same_rows, spark_rows
 
 
@@ -76,3 +76,18 @@ def test_monthly_statistics_shuffle_rows_once(spark):
     assert stats._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
     want = climate.all_station_monthly_stats(upsert.upsert_station_minute(rows.join(months, ["year", "month"], "left_semi")))
     assert_same_rows(spark_rows(stats), spark_rows(want))
+
+
+def test_monthly_statistics_read_a_batch_twice(spark, tmp_path):
+    """Once for the rejected lines, once for the table; lines without a year, and odd ones, stay as they were."""
+    raw = read_feed(spark, data_dir("odd"))
+    # Made up: a year too large for an integer is accepted as a null one.
+    huge = raw.filter("station = 'IHTA'").limit(3).withColumns({"valid": F.lit("99999999999-01-01 00:00"), "ingest_seq": -F.col("ingest_seq") - 1})
+    raw.unionByName(huge).coalesce(1).write.parquet(str(tmp_path / "feed"))
+    read = spark.sparkContext.accumulator(0)
+    stream = counting_reads(feed_stream.feed_stream(spark, str(tmp_path / "feed")), "metar", read)
+    stats = feed_stream.monthly_stats(stream, str(tmp_path / "out"))
+    feed = spark.read.parquet(str(tmp_path / "feed"))
+    assert read.value == 2 * feed.count()
+    want = climate.all_station_monthly_stats(upsert.upsert_station_minute(ingest.storage_rows(feed))).filter("year IS NOT NULL")
+    assert_same_rows(spark_rows(stats), spark_rows(want))
