station_history_csv_load: shuffle the lines once, as parsed rows

Symptom: Loading CSV files shuffled eight times what it read: all lines to meet their file's header, all rows twice to get back their file's name, then once by key and once more by month.
Evidence: 28 MB of input made 233 MB of shuffles. 109 of 145 CPU seconds went into splitting lines, since every line looked up the place of each field in its header again.
Fix: Headers are kept first, with the place of every field. Spark then knows their size, sends few of them to the lines, and shuffles lines only if the headers are too many for that. Parsed rows keep their file's name, and are dealt once by month and station, in more tasks if there are more rows.
Effect: at 1 GB of input CPU 1617 -> 444 s, shuffle 2.46 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 2.00 GB, longest task 119 -> 9 s, peak JVM execution memory of a task 352 -> 151 MB; at 6 GB of input CPU 9013 -> 1603 s, shuffle 15.05 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 4.53 -> 11.99 GB, longest task 299 -> 22 s, peak JVM execution memory of a task 386 -> 336 MB; with hot keys, at 1 GB of input CPU 1627 -> 420 s, shuffle 2.46 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 2.00 GB, longest task 111 -> 8 s, peak JVM execution memory of a task 352 -> 151 MB.

@@ -7,10 +7,11 @@ that a broken download cut off.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stationlab.operators.ingest import accepted_condition, rejection_reason, storage_rows
+from stationlab.operators.ingest import accepted_condition, rejection_reason, storage_rows, task_count
 from stationlab.operators.upsert import last_per_key
 from stationlab.schema import RAW_FIELDS, STATION_MINUTE_KEY, STORED_COLUMNS
 from stationlab.session import checkpoint_root
@@ -43,28 +44,36 @@ def fields(line: Column) -> Column:
     return F.transform(found, lambda f: F.when(f.startswith('"'), inner(f)).otherwise(f))
 
 
-def feed_of_lines(lines: DataFrame) -> DataFrame:
-    """The raw feed (ingest_seq, source_file and the text fields) of CSV lines.
+def headers(lines: DataFrame) -> DataFrame:
+    """Per file: the line and rank of its header, and where that has each of RAW_FIELDS.
 
-    lines has file_name, line_id and text.  The first line of a file that is not
-    blank is its header.  ingest_seq rises by file name, then by line.
+    The first line of a file that is not blank is its header.
     """
-    lines = lines.filter(F.trim("text") != "")
-    files = lines.groupBy("file_name").agg(
+    files = lines.filter(F.trim("text") != "").groupBy("file_name").agg(
         F.min("line_id").alias("first_line"), F.min_by("text", "line_id").alias("header")
     )
+    files = files.withColumn("names", fields(F.col("header")))
+    # Places count from 0; a field that the header lacks has none.
+    places = [F.nullif(F.array_position("names", F.lit(f)).cast("int"), F.lit(0)) - 1 for f in RAW_FIELDS]
     # One row per file, so a single task can number them.
-    files = files.select(
-        "file_name", "first_line", fields(F.col("header")).alias("names"),
+    return files.select(
+        "file_name", "first_line", F.array(*places).alias("places"),
         (F.row_number().over(Window.orderBy("file_name")) - 1).cast("bigint").alias("file_rank"),
     )
-    rows = lines.join(files, "file_name").filter(F.col("line_id") > F.col("first_line"))
+
+
+def feed_of_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The raw feed (ingest_seq, source_file and the text fields) of CSV lines.
+
+    lines has file_name, line_id and text; files are their headers.  ingest_seq rises by
+    file name, then by line.
+    """
+    rows = lines.filter(F.trim("text") != "").join(files, "file_name").filter(F.col("line_id") > F.col("first_line"))
     rows = rows.withColumn("fields", fields(F.col("text")))
-    place = {f: F.array_position("names", F.lit(f)).cast("int") for f in RAW_FIELDS}
     return rows.select(
         (F.col("file_rank") * LINES_PER_FILE + F.col("line_id") - F.col("first_line")).alias("ingest_seq"),
         F.col("file_name").alias("source_file"),
-        *[F.when(at > 0, F.get("fields", at - 1)).alias(f) for f, at in place.items()],
+        *[F.get("fields", F.col("places")[i]).alias(f) for i, f in enumerate(RAW_FIELDS)],
     )
 
 
@@ -76,7 +85,12 @@ def load_csv_lines(lines: DataFrame, table_dir: str) -> DataFrame:
     """
     spark = lines.sparkSession
     checkpoint_root(spark)
-    feed = feed_of_lines(lines).checkpoint()
+    # Once the headers are kept, Spark knows their size: it sends few of them to the lines,
+    # and shuffles the lines only to those of very many files.
+    files = headers(lines).persist()
+    files.count()
+    feed = feed_of_lines(lines, files).checkpoint()
+    files.unpersist()
     accepted = F.col("station").isNotNull() & accepted_condition()
     reason = F.coalesce(rejection_reason(), F.lit("no_station"))
     feed.filter(~accepted).select("ingest_seq", "source_file", "station", "valid", reason.alias("reason")).write.mode(
@@ -85,10 +99,17 @@ def load_csv_lines(lines: DataFrame, table_dir: str) -> DataFrame:
     feed.groupBy("source_file").agg(
         F.count("*").alias("lines"), F.count_if(accepted).alias("accepted"), F.count_if(~accepted).alias("rejected")
     ).write.mode("overwrite").parquet(f"{table_dir}/file_counts")
-    good = feed.filter(accepted)
-    rows = storage_rows(good).join(good.select("ingest_seq", "source_file"), "ingest_seq")
-    rows = last_per_key(rows, STATION_MINUTE_KEY).select("source_file", *STORED_COLUMNS)
-    rows.repartitionByRange("year", "month", "station_id").sortWithinPartitions("station_id", "year", "month", "day").write.mode(
-        "overwrite"
-    ).parquet(f"{table_dir}/station_minute")
+    rows = storage_rows(feed.filter(accepted), (*STORED_COLUMNS, "source_file")).persist(StorageLevel.DISK_ONLY)
+    last_of_lines(rows).write.mode("overwrite").parquet(f"{table_dir}/station_minute")
+    rows.unpersist()
     return spark.read.parquet(f"{table_dir}/station_minute")
+
+
+def last_of_lines(rows: DataFrame) -> DataFrame:
+    """The last row per station and minute, dealt and sorted for the table.
+
+    Rows are dealt by columns of the key, so that the upsert shuffles nothing more.
+    """
+    dealt = rows.repartitionByRange(task_count(rows.sparkSession, rows.count()), "year", "month", "station_id")
+    last = last_per_key(dealt, STATION_MINUTE_KEY).select("source_file", *STORED_COLUMNS)
+    return last.sortWithinPartitions("station_id", "year", "month", "day")

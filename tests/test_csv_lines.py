@@ -5,8 +5,10 @@ from __future__ import annotations
 import pytest
 
 from stationlab.operators.climate import wind_rose
+from stationlab.operators.ingest import storage_rows
 from stationlab.operators.regimes import rounded_centres
-from stationlab.sources.csv_lines import fields, load_csv_lines, read_csv_lines
+from stationlab.schema import STORED_COLUMNS
+from stationlab.sources.csv_lines import feed_of_lines, fields, headers, last_of_lines, load_csv_lines, read_csv_lines
 from pyspark.sql import functions as F
 
 # Made-up downloads: headers in another order, quotes, a line cut short, a
@@ -55,6 +57,34 @@ def test_a_folder_loads_like_its_lines(spark, tmp_path):
     expected(load_csv_lines(read_csv_lines(spark, str(tmp_path / "in")), str(tmp_path / "out")))
 
 
+def test_lines_are_shuffled_once(spark):
+    rows = [(n, i, t) for n, own in FILES.items() for i, t in enumerate(own)]
+    lines = spark.createDataFrame(rows, "file_name string, line_id long, text string")
+    files = headers(lines).persist()
+    files.count()
+    feed = feed_of_lines(lines, files)
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0]
+    assert "BroadcastHashJoin" in plan(feed) and "hashpartitioning" not in plan(feed)
+    stored = storage_rows(feed.filter("station = 'AAA'"), (*STORED_COLUMNS, "source_file"))
+    last = plan(last_of_lines(stored))
+    assert last.count("rangepartitioning") == 1 and "hashpartitioning" not in last
+    files.unpersist()
+
+
+def test_odd_lines_load_as_before(spark, tmp_path):
+    """Made up: lines without text, file or number, a file of a header only, and numbers that come twice."""
+    head, line = "station,valid,lat,lon,tmpf,tmpf", "AAA,2003-04-07 06:05,45.5,1.25,50,60"
+    rows = [("a", 0, None), ("a", 1, " "), ("a", 2, head), ("a", 3, line), ("a", 3, line), ("a", None, line), ("a", 4, None),
+            (None, 0, head), (None, 1, line), ("b", 0, head), ("c", 5, "valid,lat,lon"), ("c", 6, "2003-04-07 06:05,45.5,1.25,9")]
+    lines = spark.createDataFrame(rows, "file_name string, line_id long, text string")
+    table = load_csv_lines(lines, str(tmp_path)).collect()
+    assert [(r.source_file, r.ingest_seq, r.station_id, r.tmpf) for r in table] == [("a", (1 << 40) + 1, "AAA", 50.0)]
+    rejected = spark.read.parquet(f"{tmp_path}/rejected").collect()
+    assert [(r.source_file, r.station, r.reason) for r in rejected] == [("c", None, "no_station")]
+    counts = {tuple(r) for r in spark.read.parquet(f"{tmp_path}/file_counts").collect()}
+    assert counts == {("a", 2, 2, 0), ("c", 1, 0, 1)}
+
+
 @pytest.mark.parametrize("line, own", [
     (",a,", ["", "a", ""]), ('"x,1",,"q""q"', ["x,1", "", 'q"q']), ("", [""]),
 ])
