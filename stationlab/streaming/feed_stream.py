stream_monthly_stats: write the statistics of a month as one file

Symptom: Every task wrote a file of its own for every month. After one batch the table had thousands of small files, and reading 252,349 rows took 702 tasks.
Evidence: Over 2.3 million lines, writing and reading the statistics took over a quarter of the time that tasks ran.
Fix: Statistics are dealt by month before they are written. That also replaces the checkpoint in between.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1606 -> 1018 s, shuffle 3.95 -> 4.01 GB, spill 0.00 -> 0.00 GB, read 4.20 -> 2.40 GB, longest task 34 -> 30 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 5966 -> 4735 s, shuffle 23.49 -> 23.85 GB, spill 0.00 -> 0.00 GB, read 24.80 -> 14.11 GB, longest task 42 -> 49 s, peak JVM execution memory of a task 470 -> 403 MB; with hot keys, at 1 GB of input CPU 1624 -> 1170 s, shuffle 3.92 -> 3.98 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 2.39 GB, longest task 32 -> 36 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -154,9 +154,10 @@ def monthly_stats(stream: DataFrame, out_dir: str) -> DataFrame:
             "year", "month", F.lit(0).cast("bigint").alias("n"),
             *[F.lit(None).cast("double").alias(c) for c in ("mean", "min", "max", "std")],
         )
-        stats = stats_of_months(table.rows(), touched).unionByName(marks).checkpoint()
+        stats = stats_of_months(table.rows(), touched).unionByName(marks)
+        # Dealt by month, a month is one file and not one from every task.
         (
-            stats.write.mode("overwrite")
+            stats.repartition(*PARTITIONS).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*PARTITIONS)
             .parquet(stats_path)

@@ -89,5 +89,7 @@ def test_monthly_statistics_read_a_batch_twice(spark, tmp_path):
     stats = feed_stream.monthly_stats(stream, str(tmp_path / "out"))
     feed = spark.read.parquet(str(tmp_path / "feed"))
     assert read.value == 2 * feed.count()
+    folders = glob.glob(f"{tmp_path}/out/monthly_stats/year=*/month=*")
+    assert len(glob.glob(f"{tmp_path}/out/monthly_stats/year=*/month=*/*.parquet")) == len(folders) > 1
     want = climate.all_station_monthly_stats(upsert.upsert_station_minute(ingest.storage_rows(feed))).filter("year IS NOT NULL")
     assert_same_rows(spark_rows(stats), spark_rows(want))
