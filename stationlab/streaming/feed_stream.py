stream_monthly_stats: read only the months that a batch touched

Symptom: After every batch, all stored rows of the whole record were read twice, and joined to the months of the batch to drop the others.
Evidence: The plan of that join had no filter on the table's folders, so each batch read more as the record grew.
Fix: The months are named in a filter, so Spark opens their folders only.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1606 -> 1018 s, shuffle 3.95 -> 4.01 GB, spill 0.00 -> 0.00 GB, read 4.20 -> 2.40 GB, longest task 34 -> 30 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 5966 -> 4735 s, shuffle 23.49 -> 23.85 GB, spill 0.00 -> 0.00 GB, read 24.80 -> 14.11 GB, longest task 42 -> 49 s, peak JVM execution memory of a task 470 -> 403 MB; with hot keys, at 1 GB of input CPU 1624 -> 1170 s, shuffle 3.92 -> 3.98 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 2.39 GB, longest task 32 -> 36 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -126,10 +126,14 @@ def file_counts(stream: DataFrame, out_dir: str) -> DataFrame:
 def stats_of_months(rows: DataFrame, months: DataFrame) -> DataFrame:
     """Monthly statistics of the given months from a table's stored rows.
 
-    Rows are dealt by station and month before they are compared, so that no task sorts
-    all that it reads, and neither the upsert nor the statistics shuffle anything more.
+    The months are named in a filter, so that only their folders are read, however long
+    the record is.  Rows are dealt by station and month before they are compared, so that
+    no task sorts all that it reads, and neither the upsert nor the statistics shuffle
+    anything more.
     """
-    measures = rows.select("ingest_seq", *STATION_MINUTE_KEY, *INDICATORS).join(F.broadcast(months), list(PARTITIONS), "left_semi")
+    named = [F.struct(*[F.lit(month[c]).alias(c) for c in PARTITIONS]) for month in months.dropna().collect()]
+    wanted = rows.filter(F.struct(*PARTITIONS).isin(named))
+    measures = wanted.select("ingest_seq", *STATION_MINUTE_KEY, *INDICATORS)
     parts = task_count(rows.sparkSession, measures.count())
     return all_station_monthly_stats(UPSERTS["station_minute"](measures.repartition(parts, "station_id", *PARTITIONS)))
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from stationlab import jobs
 from stationlab.operators import climate, ingest, upsert
 from stationlab.sources.feed import read_feed
+from stationlab.sources.growing import GrowingTable
 from stationlab.streaming import feed_stream
 from tests.conftest import counting_reads, data_dir
 from tests.rowcompare import assert_same_rows, spark_rows
@@ -91,5 +92,9 @@ def test_monthly_statistics_read_a_batch_twice(spark, tmp_path):
     assert read.value == 2 * feed.count()
     folders = glob.glob(f"{tmp_path}/out/monthly_stats/year=*/month=*")
     assert len(glob.glob(f"{tmp_path}/out/monthly_stats/year=*/month=*/*.parquet")) == len(folders) > 1
+    table = GrowingTable(spark, str(tmp_path / "out"))
+    one = stats.select("year", "month").limit(1)
+    plan = feed_stream.stats_of_months(table.rows(), one)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [struct(year" in plan and "Join" not in plan
     want = climate.all_station_monthly_stats(upsert.upsert_station_minute(ingest.storage_rows(feed))).filter("year IS NOT NULL")
     assert_same_rows(spark_rows(stats), spark_rows(want))
